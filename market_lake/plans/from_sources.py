@@ -9,8 +9,9 @@ shared checkpoint folder and return what they read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import gold, silver
+from ..operators import gold, serving, silver
 from ..session import ensure_utc
 from ..sources.tables import source_table
 
@@ -67,3 +68,96 @@ def approx_distinct_traders_daily(spark: SparkSession, root: str) -> DataFrame:
 def approx_price_quantiles_daily(spark: SparkSession, root: str) -> DataFrame:
     """Estimated daily median and 95th percentile price per exchange."""
     return gold.approx_price_quantiles_daily(silver_ticks(spark, root))
+
+
+# Report defaults: the period shown and the exchange selections of the charts.
+REPORT_START = "2024-03-04"
+REPORT_END = "2024-03-17"
+CHART_EXCHANGES = ("binance", "kraken")
+LIVE_EXCHANGES = ("kraken", "okx")
+TABLE_EXCHANGES = ("binance", "okx", "bybit")
+
+
+def period_kpis(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Headline figures over the report period."""
+    return serving.period_kpis(trades_daily(spark, root), start, end)
+
+
+def country_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-country totals over all days."""
+    return serving.country_totals(trades_by_country_daily(spark, root))
+
+
+def top_countries(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ten countries with the most notional."""
+    return serving.top_countries(trades_by_country_daily(spark, root), n)
+
+
+def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First and last trading day."""
+    return serving.date_bounds(trades_daily(spark, root))
+
+
+def distinct_exchanges(spark: SparkSession, root: str) -> DataFrame:
+    """Exchanges offered by the price filter."""
+    return serving.distinct_exchanges(prices_daily_by_exchange(spark, root))
+
+
+def daily_in_range(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Daily trade rows of the report period."""
+    return serving.filter_date_range(trades_daily(spark, root), "day_ts", start, end)
+
+
+def tail_hourly(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
+    """The latest hourly rows, oldest first."""
+    return serving.tail_rows(trades_hourly(spark, root), "hour_ts", n)
+
+
+def price_series_by_exchange(
+    spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END, exchanges=CHART_EXCHANGES
+) -> DataFrame:
+    """Hourly mean price per selected exchange over the report period."""
+    hourly = serving.filter_date_range(prices_hourly_by_exchange(spark, root), "hour_ts", start, end)
+    hourly = serving.filter_exchanges(hourly, exchanges)
+    return serving.series(hourly, "hour_ts", "avg_price", by=("exchange", "quote_symbol"))
+
+
+def recent_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Silver ticks of the last two hours before the newest tick."""
+    return serving.recent_ticks(silver_ticks(spark, root))
+
+
+def latest_price_by_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Newest price per exchange within the recent window."""
+    return serving.latest_price_by_exchange(recent_ticks(spark, root))
+
+
+def ticks_for_exchanges(spark: SparkSession, root: str, exchanges=LIVE_EXCHANGES) -> DataFrame:
+    """Recent ticks of the selected exchanges (window fixed over all of them)."""
+    return serving.filter_exchanges(recent_ticks(spark, root), exchanges)
+
+
+def prices_daily_in_range(
+    spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END, exchanges=TABLE_EXCHANGES
+) -> DataFrame:
+    """Daily exchange prices of the report period and selection."""
+    daily = serving.filter_date_range(prices_daily_by_exchange(spark, root), "day_ts", start, end)
+    return serving.filter_exchanges(daily, exchanges)
+
+
+def coerce_tick_times(spark: SparkSession, root: str) -> DataFrame:
+    """Tick envelopes with leniently read times; unreadable times dropped."""
+    env = _table(spark, root, "tick_envelopes").select(
+        "exchange", "event_ts", F.col("parsed.last_price").alias("last_price")
+    )
+    return serving.coerce_time(env, "event_ts", "event_utc").select("exchange", "event_utc", "last_price")
+
+
+def preview_silver_trades(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first silver trades in a fixed, total order."""
+    tx = silver_transactions(spark, root)
+    order = [F.col(c).asc_nulls_first() for c in (
+        "event_ts", "transaction_id", "user_id", "price_usd", "volume_xlm",
+        "notional_usd", "asset_symbol", "schema_version",
+    )]
+    return serving.preview(tx, order, n)

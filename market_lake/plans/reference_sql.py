@@ -140,3 +140,99 @@ prices_daily AS (
 PRICES_DAILY_BY_EXCHANGE_SQL = f"""WITH {PRICES_DAILY_CTE}
 SELECT {tz('day_utc')} AS day_ts, exchange, quote_symbol, avg_price, min_price, max_price,
        tick_count FROM prices_daily"""
+
+_PERIOD = "day_utc >= TIMESTAMP '2024-03-04' AND day_utc < TIMESTAMP '2024-03-18'"
+
+PERIOD_KPIS_SQL = f"""WITH {TRADES_DAILY_CTE}
+SELECT CAST(count(*) AS BIGINT) AS days, CAST(coalesce(sum(tx_count), 0) AS BIGINT) AS tx_count,
+       coalesce(sum(total_volume_xlm), 0.0) AS total_volume_xlm,
+       coalesce(sum(total_notional_usd), 0.0) AS total_notional_usd,
+       avg(avg_price_usd) AS avg_price_usd
+FROM daily WHERE {_PERIOD}"""
+
+COUNTRY_TOTALS_CTE = f"""{BY_COUNTRY_CTE},
+totals AS (
+  SELECT country_code, coalesce(sum(total_notional_usd), 0.0) AS total_notional_usd,
+         coalesce(sum(total_volume_xlm), 0.0) AS total_volume_xlm,
+         CAST(coalesce(sum(tx_count), 0) AS BIGINT) AS tx_count
+  FROM by_country GROUP BY country_code
+)"""
+
+COUNTRY_TOTALS_SQL = f"""WITH {COUNTRY_TOTALS_CTE}
+SELECT country_code, total_notional_usd, total_volume_xlm, tx_count FROM totals"""
+
+TOP_COUNTRIES_SQL = f"""WITH {COUNTRY_TOTALS_CTE}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_notional_usd DESC, country_code ASC) AS INTEGER) AS rank,
+         country_code, total_notional_usd, total_volume_xlm, tx_count FROM totals
+) WHERE rank <= 10"""
+
+DATE_BOUNDS_SQL = f"""WITH {TRADES_DAILY_CTE}
+SELECT CAST(min(day_utc) AS DATE) AS first_day, CAST(max(day_utc) AS DATE) AS last_day FROM daily"""
+
+DISTINCT_EXCHANGES_SQL = f"""WITH {PRICES_DAILY_CTE}
+SELECT CAST(row_number() OVER (ORDER BY exchange) AS INTEGER) AS position, exchange
+FROM (SELECT DISTINCT exchange FROM prices_daily WHERE exchange IS NOT NULL)"""
+
+DAILY_IN_RANGE_SQL = f"""WITH {TRADES_DAILY_CTE}
+SELECT {tz('day_utc')} AS day_ts, avg_price_usd, total_volume_xlm, total_notional_usd, tx_count
+FROM daily WHERE {_PERIOD}"""
+
+TAIL_HOURLY_SQL = f"""WITH {SILVER_TRANSACTIONS_CTE},
+hourly AS (
+  SELECT date_trunc('hour', ts_utc) AS hour_utc, {_TRADE_MEASURES}
+  FROM silver_tx GROUP BY date_trunc('hour', ts_utc)
+),
+last_hours AS (SELECT * FROM hourly ORDER BY hour_utc DESC LIMIT 25)
+SELECT CAST(row_number() OVER (ORDER BY hour_utc) AS INTEGER) AS position, {tz('hour_utc')} AS hour_ts,
+       avg_price_usd, total_volume_xlm, total_notional_usd, tx_count FROM last_hours"""
+
+PRICE_SERIES_BY_EXCHANGE_SQL = f"""WITH {PRICES_HOURLY_CTE}
+SELECT {tz('hour_utc')} AS hour_ts, exchange, quote_symbol, avg_price FROM prices_hourly
+WHERE hour_utc >= TIMESTAMP '2024-03-04' AND hour_utc < TIMESTAMP '2024-03-18'
+  AND exchange IN ('binance', 'kraken')"""
+
+RECENT_TICKS_CTE = f"""{SILVER_TICKS_CTE},
+recent AS (
+  SELECT * FROM silver_ticks
+  WHERE ts_utc >= (SELECT max(ts_utc) FROM silver_ticks) - INTERVAL 2 HOUR
+)"""
+
+_TICK_OUT = f"""asset_symbol, exchange, url, {tz('ts_utc')} AS event_ts, last_price, quote_symbol,
+       parse_error, schema_version"""
+
+RECENT_TICKS_SQL = f"""WITH {RECENT_TICKS_CTE}
+SELECT {_TICK_OUT} FROM recent"""
+
+LATEST_PRICE_BY_EXCHANGE_SQL = f"""WITH {RECENT_TICKS_CTE}
+SELECT exchange, {tz('ts_utc')} AS event_ts, last_price, quote_symbol FROM (
+  SELECT *, row_number() OVER (PARTITION BY exchange
+           ORDER BY ts_utc DESC, last_price DESC, quote_symbol ASC NULLS LAST) AS rn
+  FROM recent
+) WHERE rn = 1"""
+
+TICKS_FOR_EXCHANGES_SQL = f"""WITH {RECENT_TICKS_CTE}
+SELECT {_TICK_OUT} FROM recent WHERE exchange IN ('kraken', 'okx')"""
+
+PRICES_DAILY_IN_RANGE_SQL = f"""WITH {PRICES_DAILY_CTE}
+SELECT {tz('day_utc')} AS day_ts, exchange, quote_symbol, avg_price, min_price, max_price, tick_count
+FROM prices_daily WHERE {_PERIOD} AND exchange IN ('binance', 'okx', 'bybit')"""
+
+COERCE_TICK_TIMES_SQL = f"""SELECT exchange, {tz('ts_utc')} AS event_utc, last_price FROM (
+  SELECT exchange, {iso_ts_utc('event_ts')} AS ts_utc, parsed.last_price AS last_price
+  FROM tick_envelopes
+) WHERE ts_utc IS NOT NULL"""
+
+PREVIEW_SILVER_TRADES_SQL = f"""WITH {SILVER_TRANSACTIONS_CTE},
+first_rows AS (
+  SELECT * FROM silver_tx ORDER BY ts_utc ASC NULLS FIRST, transaction_id ASC NULLS FIRST,
+    user_id ASC NULLS FIRST, price_usd ASC NULLS FIRST, volume_xlm ASC NULLS FIRST,
+    notional_usd ASC NULLS FIRST, asset_symbol ASC NULLS FIRST, schema_version ASC NULLS FIRST
+  LIMIT 10
+)
+SELECT CAST(row_number() OVER (ORDER BY ts_utc ASC NULLS FIRST, transaction_id ASC NULLS FIRST,
+    user_id ASC NULLS FIRST, price_usd ASC NULLS FIRST, volume_xlm ASC NULLS FIRST,
+    notional_usd ASC NULLS FIRST, asset_symbol ASC NULLS FIRST, schema_version ASC NULLS FIRST) AS INTEGER)
+    AS position, transaction_id, user_id, asset_symbol, price_usd, volume_xlm, notional_usd,
+    {tz('ts_utc')} AS event_ts, schema_version
+FROM first_rows"""
