@@ -11,8 +11,9 @@ shared checkpoint folder and return what they read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import gold, serving, silver
-from ..session import ensure_utc
+from .. import schemas
+from ..operators import feeds, gold, serving, silver
+from ..session import ensure_utc, new_run_dir
 from ..sources.tables import source_table
 
 
@@ -161,3 +162,31 @@ def preview_silver_trades(spark: SparkSession, root: str, n: int = 10) -> DataFr
         "notional_usd", "asset_symbol", "schema_version",
     )]
     return serving.preview(tx, order, n)
+
+
+def normalize_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Captured exchange responses normalised to prices and error codes."""
+    return feeds.normalize_responses(_table(spark, root, "exchange_responses"))
+
+
+def build_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Captured responses wrapped as tick envelopes."""
+    return feeds.build_envelopes(_table(spark, root, "exchange_responses"))
+
+
+def validate_feed(spark: SparkSession, root: str) -> DataFrame:
+    """One validation row per captured response."""
+    return feeds.validate_feed(normalize_responses(spark, root))
+
+
+def feed_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Feed health counters per exchange and day."""
+    return feeds.feed_summary(validate_feed(spark, root))
+
+
+def capture_envelopes_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write envelopes built from the captured responses as JSON lines into
+    a fresh landing folder and read them back with the envelope schema."""
+    path = new_run_dir(spark, "landing")
+    feeds.write_json_records(build_envelopes(spark, root), path)
+    return spark.read.schema(schemas.TICK_ENVELOPE_DDL).json(path)

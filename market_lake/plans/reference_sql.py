@@ -236,3 +236,95 @@ SELECT CAST(row_number() OVER (ORDER BY ts_utc ASC NULLS FIRST, transaction_id A
     AS position, transaction_id, user_id, asset_symbol, price_usd, volume_xlm, notional_usd,
     {tz('ts_utc')} AS event_ts, schema_version
 FROM first_rows"""
+
+# A string holding a number (sign, decimal or exponent form, NaN, Infinity).
+_NUMBER_TEXT_RE = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[nN][aA][nN]|[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])\s*$"
+
+
+def _price(j: str) -> str:
+    """SQL reading a JSON value (DuckDB JSON) as a lenient price."""
+    return (
+        f"(CASE WHEN json_type({j}) = 'VARCHAR' AND regexp_matches({j} ->> '$', '{_NUMBER_TEXT_RE}') "
+        f"THEN try_cast(trim({j} ->> '$') AS DOUBLE) "
+        f"WHEN json_type({j}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast({j} ->> '$' AS DOUBLE) END)"
+    )
+
+
+NORMALIZED_CTE = f"""
+resp AS (
+  SELECT lower(trim(exchange)) AS exchange, url, event_ts, fetch_ok, response,
+         CASE WHEN json_valid(response) AND json_type(CAST(response AS JSON)) = 'OBJECT'
+              THEN CAST(response AS JSON) END AS j
+  FROM exchange_responses
+),
+parts AS (
+  SELECT *,
+    j -> '$.result' AS k_result,
+    (j -> '$.result') -> ('$."' || json_keys(j -> '$.result')[1] || '"') AS k_ticker,
+    j -> '$.data' AS o_data,
+    j -> '$.result' AS b_result
+  FROM resp
+),
+norm AS (
+  SELECT exchange, url, event_ts, fetch_ok, response,
+  CASE
+    WHEN exchange IS NULL OR exchange NOT IN ('binance', 'kraken', 'okx', 'bybit') THEN 'unknown_exchange'
+    WHEN j IS NULL THEN 'payload_not_dict'
+    WHEN exchange = 'kraken' AND json_type(j, '$.error') = 'ARRAY' AND json_array_length(j, '$.error') > 0
+      THEN 'kraken_error=''' || CASE WHEN json_type(j, '$.error[0]') = 'VARCHAR' THEN j ->> '$.error[0]'
+                                      ELSE CAST(j -> '$.error[0]' AS VARCHAR) END || ''''
+    WHEN exchange = 'kraken' AND NOT coalesce(json_type(k_result) = 'OBJECT' AND len(json_keys(k_result)) > 0, false)
+      THEN 'kraken_missing_result'
+    WHEN exchange = 'kraken' AND coalesce(json_type(k_ticker), '') <> 'OBJECT' THEN 'kraken_ticker_not_dict'
+    WHEN exchange = 'kraken' AND NOT coalesce(json_type(k_ticker, '$.c') = 'ARRAY' AND json_array_length(k_ticker, '$.c') > 0, false)
+      THEN 'kraken_missing_close'
+    WHEN exchange = 'okx' AND NOT coalesce(json_type(o_data) = 'ARRAY' AND json_array_length(o_data) > 0, false)
+      THEN 'okx_missing_data'
+    WHEN exchange = 'okx' AND coalesce(json_type(o_data, '$[0]'), '') <> 'OBJECT' THEN 'okx_data0_not_dict'
+    WHEN exchange = 'bybit' AND coalesce(json_type(b_result), '') <> 'OBJECT' THEN 'bybit_missing_result'
+    WHEN exchange = 'bybit' AND NOT coalesce(json_type(b_result, '$.list') = 'ARRAY' AND json_array_length(b_result, '$.list') > 0, false)
+      THEN 'bybit_missing_list'
+    WHEN exchange = 'bybit' AND coalesce(json_type(b_result, '$.list[0]'), '') <> 'OBJECT' THEN 'bybit_list0_not_dict'
+  END AS parse_error,
+  CASE exchange
+    WHEN 'binance' THEN {_price("j -> '$.lastPrice'")}
+    WHEN 'kraken' THEN {_price("k_ticker -> '$.c[0]'")}
+    WHEN 'okx' THEN {_price("o_data -> '$[0].last'")}
+    WHEN 'bybit' THEN {_price("b_result -> '$.list[0].lastPrice'")}
+  END AS raw_price,
+  CASE exchange WHEN 'kraken' THEN 'USD' ELSE 'USDT' END AS raw_quote
+  FROM parts
+),
+normalized AS (
+  SELECT exchange, url, event_ts, fetch_ok, response, parse_error,
+         CASE WHEN parse_error IS NULL THEN raw_price END AS last_price,
+         CASE WHEN parse_error IS NULL THEN raw_quote END AS quote_symbol
+  FROM norm
+)"""
+
+NORMALIZE_RESPONSES_SQL = f"""WITH {NORMALIZED_CTE}
+SELECT exchange, event_ts, fetch_ok, last_price, quote_symbol, parse_error FROM normalized"""
+
+VALIDATED_CTE = f"""{NORMALIZED_CTE},
+validated AS (
+  SELECT exchange, event_ts, fetch_ok, last_price, parse_error,
+         coalesce(fetch_ok, false) AND last_price IS NOT NULL AND parse_error IS NULL AS passed
+  FROM normalized
+)"""
+
+VALIDATE_FEED_SQL = f"""WITH {VALIDATED_CTE}
+SELECT exchange, event_ts, fetch_ok, last_price, parse_error, passed FROM validated"""
+
+FEED_SUMMARY_SQL = f"""WITH {VALIDATED_CTE}
+SELECT exchange, CAST(timezone('UTC', event_ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS scanned,
+       CAST(count(*) FILTER (WHERE fetch_ok) AS BIGINT) AS succeeded,
+       CAST(count(*) FILTER (WHERE NOT fetch_ok) AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE NOT passed) AS BIGINT) AS validate_failed
+FROM validated GROUP BY exchange, CAST(timezone('UTC', event_ts) AS DATE)"""
+
+BUILD_ENVELOPES_SQL = f"""WITH {NORMALIZED_CTE}
+SELECT 'XLM' AS asset_symbol, exchange, url,
+       strftime(timezone('UTC', event_ts), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS event_ts,
+       {{'last_price': last_price, 'quote_symbol': quote_symbol, 'parse_error': parse_error}} AS parsed,
+       response, 'api_v1' AS schema_version
+FROM normalized"""

@@ -30,6 +30,12 @@ def duckdb_rows(root: str, sql: str):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return ("s", tuple((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return ("a", tuple(_norm(x) for x in v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
