@@ -9,6 +9,7 @@ whose price is still null (only possible when no price exists at all).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import variants as V
 from ..functions.times import parse_wire_ts
 
 TRANSACTION_COLUMNS = (
@@ -115,3 +116,58 @@ def filter_valid_ticks(ticks: DataFrame) -> DataFrame:
 def clean_ticks(envelopes: DataFrame) -> DataFrame:
     """Tick envelopes to silver price ticks: ``api_v1`` only, flattened, valid."""
     return filter_valid_ticks(flatten_ticks(route_by_version(envelopes, "api_v1")))
+
+
+def records_from_bodies(bodies: DataFrame, body_col: str = "body") -> DataFrame:
+    """One ``record`` (a parsed JSON object) per JSON object body, and one
+    per object element of a top-level array body; other bodies give none."""
+    v = F.try_parse_json(F.col(body_col))
+    items = F.when(V.is_object(v), F.array(v)).when(V.as_array(v).isNotNull(), V.as_array(v))
+    return bodies.select(F.explode(items).alias("record")).where(V.is_object(F.col("record")))
+
+
+def _typed_field(record, path: str, kind: str):
+    x = V.at(record, path)
+    k = V.kind(x)
+    if kind == "string":
+        return F.when(k == "STRING", F.try_variant_get(x, "$", "string"))
+    if kind == "integer":
+        return F.when(k.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(x, "$", "bigint"))
+    return F.when(k.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"),
+                  F.try_variant_get(x, "$", "double"))
+
+
+#: Declared JSON kinds of the trade record fields.
+TRANSACTION_FIELDS = (
+    ("transaction_id", "string"),
+    ("user_id", "integer"),
+    ("asset_symbol", "string"),
+    ("price_usd", "number"),
+    ("volume_xlm", "number"),
+    ("notional_usd", "number"),
+    ("event_ts", "string"),
+    ("schema_version", "string"),
+)
+
+
+def raw_transactions_from_records(records: DataFrame) -> DataFrame:
+    """Trade fields read by exact name from JSON records; a missing field or a
+    value of another JSON kind (such as a quoted number) is null."""
+    r = F.col("record")
+    return records.select(*[_typed_field(r, f"$.{n}", k).alias(n) for n, k in TRANSACTION_FIELDS])
+
+
+def envelopes_from_records(records: DataFrame) -> DataFrame:
+    """Tick envelope fields read by exact name from JSON records (the nested
+    response is not read)."""
+    r = F.col("record")
+    parsed = F.struct(
+        _typed_field(r, "$.parsed.last_price", "number").alias("last_price"),
+        _typed_field(r, "$.parsed.quote_symbol", "string").alias("quote_symbol"),
+        _typed_field(r, "$.parsed.parse_error", "string").alias("parse_error"),
+    )
+    return records.select(
+        *[_typed_field(r, f"$.{n}", "string").alias(n) for n in ("asset_symbol", "exchange", "url", "event_ts")],
+        parsed.alias("parsed"),
+        _typed_field(r, "$.schema_version", "string").alias("schema_version"),
+    )

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import feeds, gold, serving, silver
+from ..operators import bronze, feeds, gold, serving, silver
 from ..session import ensure_utc, new_run_dir
+from ..operators import snapshots as snapshot_ops
+from ..sources import snapshots
+from ..sources.landing import read_bronze
+from . import gold_job, ingest_job, silver_job
 from ..sources.tables import source_table
 
 
@@ -190,3 +194,116 @@ def capture_envelopes_json(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "landing")
     feeds.write_json_records(build_envelopes(spark, root), path)
     return spark.read.schema(schemas.TICK_ENVELOPE_DDL).json(path)
+
+
+def _scanned(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.scan_landing(_table(spark, root, "landing_files"), bronze.DEFAULT_PATTERN)
+
+
+def scan_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level landing files matching the ingest pattern, each once."""
+    return _scanned(spark, root)
+
+
+def assign_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Valid landing files with their payload time and bronze date parts."""
+    moved = bronze.classify_landing(_scanned(spark, root)).where(F.col("status") == "moved")
+    return bronze.assign_partition(moved).select(
+        "source_file", "file_mtime", "body", "event_utc", "from_payload", "year", "month", "day"
+    )
+
+
+def plan_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run of an ingest pass into an empty bronze: files and targets."""
+    return bronze.plan_ingest(_scanned(spark, root))
+
+
+def ingest_capped_pass(spark: SparkSession, root: str, max_files: int = 200) -> DataFrame:
+    """The files a pass capped at ``max_files`` takes, and how each ends."""
+    taken = bronze.limit_batch(_scanned(spark, root), max_files)
+    out = bronze.file_outcomes(taken.drop("position")).join(
+        taken.select("position", "source_file", "file_mtime", "body"), ["source_file", "file_mtime", "body"]
+    )
+    return out.select("position", "source_file", "file_mtime", "status", "year", "month", "day")
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Scanned, moved and skipped counts of an uncapped pass."""
+    return bronze.ingest_summary(bronze.file_outcomes(_scanned(spark, root)))
+
+
+def landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Run one ingest pass into a fresh bronze table and read it back."""
+    path = new_run_dir(spark, "bronze")
+    ingest_job.landing_to_bronze(spark, _table(spark, root, "landing_files"), path)
+    return read_bronze(spark, path, optional=False)
+
+
+def _moved_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.classify_landing(_scanned(spark, root)).where(F.col("status") == "moved")
+
+
+def silver_transactions_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Silver trades read straight from the valid landing bodies."""
+    records = silver.records_from_bodies(_moved_bodies(spark, root))
+    return silver.clean_transactions(silver.raw_transactions_from_records(records))
+
+
+def silver_ticks_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Silver price ticks read straight from the valid landing bodies."""
+    records = silver.records_from_bodies(_moved_bodies(spark, root))
+    return silver.clean_ticks(silver.envelopes_from_records(records))
+
+
+def silver_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows one silver run writes per table, counted during the writes."""
+    lake = new_run_dir(spark, "lake")
+    counts = silver_job.write_silver(
+        spark, _table(spark, root, "trade_records"), _table(spark, root, "tick_envelopes"), lake
+    )
+    return silver_job.row_counts(spark, counts)
+
+
+def landing_to_country_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files through bronze, silver and gold to daily measures per
+    country, writing each layer on the way in one session."""
+    work = new_run_dir(spark, "lake")
+    bronze_path, lake, export = f"{work}/bronze", f"{work}/lake", f"{work}/export"
+    ingest_job.landing_to_bronze(spark, _table(spark, root, "landing_files"), bronze_path)
+    raw_tx, envelopes = silver_job.bronze_records(spark, bronze_path)
+    silver_job.write_silver(spark, raw_tx, envelopes, lake, export_root=export)
+    gold_job.silver_to_gold(spark, lake, _table(spark, root, "users"), export)
+    return spark.read.parquet(f"{lake}/{schemas.GOLD_BY_COUNTRY_DAILY}")
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot folder a reader loads per exported table."""
+    return snapshot_ops.choose_snapshots(_table(spark, root, "export_files"))
+
+
+def write_snapshot(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Export daily trade measures as a run snapshot in a fresh export root
+    and read them back from the folder a reader would choose."""
+    export = new_run_dir(spark, "export")
+    snapshots.write_snapshot(trades_daily(spark, root), export, schemas.GOLD_DAILY, run_id or snapshots.new_run_id())
+    return snapshots.read_latest_snapshot(spark, export, schemas.GOLD_DAILY)
+
+
+def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Run the silver and gold jobs into a fresh lake and list what the gold
+    job published: one row per table with its snapshot and row count."""
+    work = new_run_dir(spark, "lake")
+    lake, export = f"{work}/lake", f"{work}/export"
+    silver_job.write_silver(
+        spark, _table(spark, root, "trade_records"), _table(spark, root, "tick_envelopes"), lake, export_root=export
+    )
+    gold_job.silver_to_gold(spark, lake, _table(spark, root, "users"), export)
+    return snapshot_ops.choose_snapshots(snapshots.list_export_root(spark, export))
+
+
+def infer_bronze_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Exploratory read of the valid landing bodies with one JSON schema
+    inferred across trade and tick records."""
+    work = new_run_dir(spark, "infer")
+    _moved_bodies(spark, root).select(F.to_json(F.try_parse_json("body")).alias("value")).write.text(work)
+    return spark.read.option("samplingRatio", "1.0").json(work)

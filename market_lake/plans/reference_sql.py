@@ -328,3 +328,184 @@ SELECT 'XLM' AS asset_symbol, exchange, url,
        {{'last_price': last_price, 'quote_symbol': quote_symbol, 'parse_error': parse_error}} AS parsed,
        response, 'api_v1' AS schema_version
 FROM normalized"""
+
+# A landing body is valid when it is one strict JSON value: DuckDB's parser
+# rejects trailing text and byte-order marks but accepts repeated keys and
+# bare NaN/Infinity, so those are tested separately (keys at the top level
+# and in the nested parsed/response objects).
+_BARE_NON_NUMBER = r"[:\[,]\s*-?(NaN|Infinity)\s*[,}\]]"
+
+
+def _unique_keys(j: str) -> str:
+    return f"coalesce(len(json_keys({j})) = len(list_distinct(json_keys({j}))), true)"
+
+
+SCANNED_CTE = r"""
+scanned AS (
+  SELECT DISTINCT source_file, body, file_mtime FROM landing_files
+  WHERE source_file NOT LIKE '%/%' AND regexp_matches(source_file, '^xlm_.*\.json$')
+)"""
+
+OUTCOMES_CTE = f"""{SCANNED_CTE},
+classified AS (
+  SELECT *,
+    CASE WHEN json_valid(body) AND NOT regexp_matches(body, '{_BARE_NON_NUMBER}')
+          AND {_unique_keys("CAST(body AS JSON)")}
+          AND {_unique_keys("CAST(body AS JSON) -> '$.parsed'")}
+          AND {_unique_keys("CAST(body AS JSON) -> '$.response'")}
+         THEN 'moved' ELSE 'skipped' END AS status
+  FROM scanned
+),
+dated AS (
+  SELECT *,
+    CASE WHEN status = 'moved' AND json_type(CAST(body AS JSON)) = 'OBJECT'
+          AND json_type(CAST(body AS JSON), '$.event_ts') = 'VARCHAR'
+         THEN {iso_ts_utc("(CAST(body AS JSON) ->> '$.event_ts')")} END AS event_naive
+  FROM classified
+),
+outcomes AS (
+  SELECT source_file, body, file_mtime, status, event_naive,
+    CASE WHEN status = 'moved' THEN strftime(coalesce(event_naive, timezone('UTC', file_mtime)), '%Y') END AS year,
+    CASE WHEN status = 'moved' THEN strftime(coalesce(event_naive, timezone('UTC', file_mtime)), '%m') END AS month,
+    CASE WHEN status = 'moved' THEN strftime(coalesce(event_naive, timezone('UTC', file_mtime)), '%d') END AS day
+  FROM dated
+)"""
+
+SCAN_LANDING_SQL = f"""WITH {SCANNED_CTE}
+SELECT source_file, body, file_mtime FROM scanned"""
+
+ASSIGN_PARTITION_SQL = f"""WITH {OUTCOMES_CTE}
+SELECT source_file, file_mtime, body, {tz('event_naive')} AS event_utc, event_naive IS NOT NULL AS from_payload,
+       year, month, day
+FROM outcomes WHERE status = 'moved'"""
+
+PLAN_INGEST_SQL = f"""WITH {OUTCOMES_CTE}
+SELECT source_file, file_mtime, 'year=' || year || '/month=' || month || '/day=' || day || '/' || source_file AS target
+FROM outcomes WHERE status = 'moved'"""
+
+INGEST_CAPPED_PASS_SQL = f"""WITH {OUTCOMES_CTE},
+taken AS (SELECT * FROM outcomes ORDER BY source_file, file_mtime, body LIMIT 200)
+SELECT CAST(row_number() OVER (ORDER BY source_file, file_mtime, body) AS INTEGER) AS position,
+       source_file, file_mtime, status, year, month, day
+FROM taken"""
+
+INGEST_SUMMARY_SQL = f"""WITH {OUTCOMES_CTE}
+SELECT CAST(count(*) AS BIGINT) AS scanned, CAST(count(*) FILTER (WHERE status = 'moved') AS BIGINT) AS moved,
+       CAST(count(*) FILTER (WHERE status = 'skipped') AS BIGINT) AS skipped
+FROM outcomes"""
+
+LANDING_TO_BRONZE_SQL = f"""WITH {OUTCOMES_CTE}
+SELECT source_file, body, file_mtime, status, year, month, day FROM outcomes"""
+
+
+def _field(rec: str, path: str, kind: str) -> str:
+    if kind == "string":
+        return f"CASE WHEN json_type({rec}, '{path}') = 'VARCHAR' THEN {rec} ->> '{path}' END"
+    if kind == "integer":
+        return f"CASE WHEN json_type({rec}, '{path}') IN ('BIGINT', 'UBIGINT') THEN CAST({rec} ->> '{path}' AS BIGINT) END"
+    return (
+        f"CASE WHEN json_type({rec}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+        f"THEN CAST({rec} ->> '{path}' AS DOUBLE) END"
+    )
+
+
+RECORDS_CTE = f"""{OUTCOMES_CTE},
+bodies AS (SELECT CAST(body AS JSON) AS j FROM outcomes WHERE status = 'moved'),
+records AS (
+  SELECT j AS rec FROM bodies WHERE json_type(j) = 'OBJECT'
+  UNION ALL
+  SELECT e AS rec FROM (SELECT unnest(CAST(j AS JSON[])) AS e FROM bodies WHERE json_type(j) = 'ARRAY')
+  WHERE json_type(e) = 'OBJECT'
+)"""
+
+_TX_FIELDS = (
+    ("transaction_id", "string"),
+    ("user_id", "integer"),
+    ("asset_symbol", "string"),
+    ("price_usd", "number"),
+    ("volume_xlm", "number"),
+    ("notional_usd", "number"),
+    ("event_ts", "string"),
+    ("schema_version", "string"),
+)
+
+SILVER_TRANSACTIONS_FROM_LANDING_CTE = f"""{RECORDS_CTE},
+landing_tx AS (
+  SELECT {", ".join(f"{_field('rec', '$.' + n, k)} AS {n}" for n, k in _TX_FIELDS)} FROM records
+),
+landing_silver_raw AS (
+  SELECT transaction_id, user_id, asset_symbol,
+         coalesce(price_usd, (SELECT avg(price_usd) FROM landing_tx)) AS price_usd,
+         volume_xlm, notional_usd, {wire_ts_utc('event_ts')} AS ts_utc, schema_version
+  FROM landing_tx
+),
+landing_silver AS (
+  SELECT * FROM landing_silver_raw
+  WHERE transaction_id IS NOT NULL AND ts_utc IS NOT NULL AND price_usd IS NOT NULL
+)"""
+
+SILVER_TRANSACTIONS_FROM_LANDING_SQL = f"""WITH {SILVER_TRANSACTIONS_FROM_LANDING_CTE}
+SELECT transaction_id, user_id, asset_symbol, price_usd, volume_xlm, notional_usd,
+       {tz('ts_utc')} AS event_ts, schema_version FROM landing_silver"""
+
+SILVER_TICKS_FROM_LANDING_SQL = f"""WITH {RECORDS_CTE},
+env AS (
+  SELECT {_field('rec', '$.asset_symbol', 'string')} AS asset_symbol,
+         {_field('rec', '$.exchange', 'string')} AS exchange,
+         {_field('rec', '$.url', 'string')} AS url,
+         {_field('rec', '$.event_ts', 'string')} AS event_ts,
+         {_field('rec', '$.parsed.last_price', 'number')} AS last_price,
+         {_field('rec', '$.parsed.quote_symbol', 'string')} AS quote_symbol,
+         {_field('rec', '$.parsed.parse_error', 'string')} AS parse_error,
+         {_field('rec', '$.schema_version', 'string')} AS schema_version
+  FROM records
+),
+t AS (
+  SELECT asset_symbol, exchange, url, {wire_ts_utc('event_ts')} AS ts_utc, last_price, quote_symbol,
+         parse_error, schema_version
+  FROM env WHERE schema_version = 'api_v1'
+)
+SELECT asset_symbol, exchange, url, {tz('ts_utc')} AS event_ts, last_price, quote_symbol, parse_error,
+       schema_version
+FROM t WHERE ts_utc IS NOT NULL AND exchange IS NOT NULL AND last_price IS NOT NULL AND parse_error IS NULL"""
+
+LANDING_TO_COUNTRY_DAILY_SQL = f"""WITH {SILVER_TRANSACTIONS_FROM_LANDING_CTE}
+SELECT {tz("date_trunc('day', t.ts_utc)")} AS day_ts, u.country_code, {_TRADE_MEASURES}
+FROM landing_silver t JOIN users u ON t.user_id = u.user_id
+GROUP BY date_trunc('day', t.ts_utc), u.country_code"""
+
+SILVER_ROW_COUNTS_SQL = f"""WITH {SILVER_TRANSACTIONS_CTE}, {SILVER_TICKS_CTE}
+SELECT 'xlm_transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM silver_tx
+UNION ALL
+SELECT 'xlm_price_ticks', CAST(count(*) AS BIGINT) FROM silver_ticks"""
+
+WRITE_SNAPSHOT_SQL = TRADES_DAILY_SQL
+
+LATEST_SNAPSHOT_SQL = r"""WITH files AS (
+  SELECT path, size_bytes, split_part(path, '/', 1) AS folder,
+         path LIKE '%.parquet' AND NOT list_bool_or(list_transform(string_split(path, '/'), lambda s: s LIKE '\_%' ESCAPE '\'))
+           AND len(string_split(path, '/')) > 1 AS is_data,
+         path = split_part(path, '/', 1) || '/_SUCCESS' AS is_marker
+  FROM export_files
+),
+folders AS (
+  SELECT folder, CAST(count(*) FILTER (WHERE is_data) AS BIGINT) AS data_files,
+         CAST(coalesce(sum(size_bytes) FILTER (WHERE is_data), 0) AS BIGINT) AS data_bytes,
+         bool_or(is_marker) AS has_marker
+  FROM files GROUP BY folder
+),
+named AS (
+  SELECT *,
+    CASE WHEN folder IN ('xlm_hourly', 'xlm_daily', 'xlm_by_country_daily', 'xlm_price_hourly_by_exchange',
+                         'xlm_price_daily_by_exchange', 'xlm_price_ticks') THEN folder
+         WHEN strpos(folder, '__') > 0 THEN substr(folder, 1, strpos(folder, '__') - 1) END AS table_name,
+    CASE WHEN strpos(folder, '__') > 0 AND folder NOT IN ('xlm_hourly', 'xlm_daily', 'xlm_by_country_daily',
+              'xlm_price_hourly_by_exchange', 'xlm_price_daily_by_exchange', 'xlm_price_ticks')
+         THEN substr(folder, strpos(folder, '__') + 2) END AS run_stamp
+  FROM folders WHERE data_files > 0 AND has_marker
+)
+SELECT table_name, folder, run_stamp, data_files, data_bytes FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY run_stamp DESC NULLS FIRST) AS rn
+  FROM named WHERE table_name IN ('xlm_hourly', 'xlm_daily', 'xlm_by_country_daily',
+                                  'xlm_price_hourly_by_exchange', 'xlm_price_daily_by_exchange', 'xlm_price_ticks')
+) WHERE rn = 1"""
