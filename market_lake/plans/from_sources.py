@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import bronze, feeds, gold, serving, silver
+from ..operators import bronze, dimension, feeds, gold, serving, silver
 from ..session import ensure_utc, new_run_dir
 from ..operators import snapshots as snapshot_ops
 from ..sources import snapshots
@@ -307,3 +307,14 @@ def infer_bronze_schema(spark: SparkSession, root: str) -> DataFrame:
     work = new_run_dir(spark, "infer")
     _moved_bodies(spark, root).select(F.to_json(F.try_parse_json("body")).alias("value")).write.text(work)
     return spark.read.option("samplingRatio", "1.0").json(work)
+
+
+def upsert_users(spark: SparkSession, root: str) -> DataFrame:
+    """The user dimension after applying the batch of user updates."""
+    accepted, _ = dimension.check_updates(_table(spark, root, "user_updates"))
+    return dimension.upsert_dimension(_table(spark, root, "users"), accepted)
+
+
+def country_daily_after_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Daily measures per country with the upserted dimension."""
+    return gold.trades_by_country_daily(silver_transactions(spark, root), upsert_users(spark, root))

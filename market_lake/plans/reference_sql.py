@@ -509,3 +509,22 @@ SELECT table_name, folder, run_stamp, data_files, data_bytes FROM (
   FROM named WHERE table_name IN ('xlm_hourly', 'xlm_daily', 'xlm_by_country_daily',
                                   'xlm_price_hourly_by_exchange', 'xlm_price_daily_by_exchange', 'xlm_price_ticks')
 ) WHERE rn = 1"""
+
+UPSERTED_USERS_CTE = """
+upd AS (
+  SELECT DISTINCT user_id, country_code FROM user_updates WHERE user_id IS NOT NULL AND country_code IS NOT NULL
+),
+accepted AS (SELECT user_id, min(country_code) AS country_code FROM upd GROUP BY user_id HAVING count(*) = 1),
+upserted AS (
+  SELECT user_id, country_code FROM users WHERE user_id NOT IN (SELECT user_id FROM accepted)
+  UNION ALL
+  SELECT user_id, country_code FROM accepted
+)"""
+
+UPSERT_USERS_SQL = f"""WITH {UPSERTED_USERS_CTE}
+SELECT user_id, country_code FROM upserted"""
+
+COUNTRY_DAILY_AFTER_UPSERT_SQL = f"""WITH {UPSERTED_USERS_CTE}, {SILVER_TRANSACTIONS_CTE}
+SELECT {tz("date_trunc('day', t.ts_utc)")} AS day_ts, u.country_code, {_TRADE_MEASURES}
+FROM silver_tx t JOIN upserted u ON t.user_id = u.user_id
+GROUP BY date_trunc('day', t.ts_utc), u.country_code"""
