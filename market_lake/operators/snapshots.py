@@ -38,9 +38,13 @@ def folder_stats(listing: DataFrame) -> DataFrame:
     )
 
 
-def choose_snapshots(listing: DataFrame, tables=EXPORTED_TABLES, pin_run: str | None = None) -> DataFrame:
+def choose_snapshots(
+    listing: DataFrame, tables=EXPORTED_TABLES, pin_run: str | None = None, before: str | None = None
+) -> DataFrame:
     """One row per table with a chosen folder: ``table_name, folder,
-    run_stamp, data_files, data_bytes`` (``run_stamp`` null for ``T``)."""
+    run_stamp, data_files, data_bytes`` (``run_stamp`` null for ``T``).
+    ``pin_run`` keeps only that stamp; ``before`` only runs stamped lower
+    (the unsuffixed folder then never counts)."""
     stats = folder_stats(listing)
     base = F.col("folder").isin(list(tables))
     name = F.when(base, F.col("folder")).otherwise(F.substring_index(F.col("folder"), "__", 1))
@@ -55,6 +59,8 @@ def choose_snapshots(listing: DataFrame, tables=EXPORTED_TABLES, pin_run: str |
     )
     if pin_run is not None:
         cands = cands.where(F.col("run_stamp") == F.lit(pin_run))
+    if before is not None:
+        cands = cands.where(F.col("run_stamp") < F.lit(before))
     w = Window.partitionBy("table_name").orderBy(F.col("run_stamp").desc_nulls_first())
     return (
         cands.withColumn("_rn", F.row_number().over(w))

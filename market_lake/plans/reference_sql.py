@@ -528,3 +528,10 @@ COUNTRY_DAILY_AFTER_UPSERT_SQL = f"""WITH {UPSERTED_USERS_CTE}, {SILVER_TRANSACT
 SELECT {tz("date_trunc('day', t.ts_utc)")} AS day_ts, u.country_code, {_TRADE_MEASURES}
 FROM silver_tx t JOIN upserted u ON t.user_id = u.user_id
 GROUP BY date_trunc('day', t.ts_utc), u.country_code"""
+
+STREAM_LATEST_PRICE_BY_EXCHANGE_SQL = f"""WITH {SILVER_TICKS_CTE}
+SELECT exchange, {tz('ts_utc')} AS event_ts, last_price, quote_symbol FROM (
+  SELECT *, row_number() OVER (PARTITION BY exchange
+           ORDER BY ts_utc DESC, last_price DESC, quote_symbol ASC NULLS LAST) AS rn
+  FROM silver_ticks
+) WHERE rn = 1"""

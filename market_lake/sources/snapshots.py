@@ -54,12 +54,12 @@ def list_export_root(spark: SparkSession, root: str) -> DataFrame:
 
 def read_latest_snapshot(
     spark: SparkSession, root: str, table: str, optional: bool = False, pin_run: str | None = None,
-    schema: str | None = None,
+    schema: str | None = None, before: str | None = None,
 ) -> DataFrame | None:
     """Load the folder a reader should use for ``table`` (see
     ``choose_snapshots``).  No complete folder is an error unless
     ``optional``, which gives an empty DataFrame of ``schema`` (or ``None``)."""
-    chosen = choose_snapshots(list_export_root(spark, root), [table], pin_run).collect()
+    chosen = choose_snapshots(list_export_root(spark, root), [table], pin_run, before).collect()
     if not chosen:
         if not optional:
             raise FileNotFoundError(f"no complete snapshot of {table} under {root}")
