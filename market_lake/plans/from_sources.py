@@ -17,7 +17,7 @@ from ..session import ensure_utc, new_run_dir
 from ..operators import snapshots as snapshot_ops
 from ..sources import snapshots
 from ..sources.landing import read_bronze
-from . import gold_job, ingest_job, silver_job
+from . import dashboard, gold_job, ingest_job, refresh, silver_job
 from ..sources.tables import source_table
 
 
@@ -318,3 +318,37 @@ def upsert_users(spark: SparkSession, root: str) -> DataFrame:
 def country_daily_after_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Daily measures per country with the upserted dimension."""
     return gold.trades_by_country_daily(silver_transactions(spark, root), upsert_users(spark, root))
+
+
+def dashboard_view(spark: SparkSession, root: str) -> DataFrame:
+    """One refresh of the market report: the silver and gold jobs publish
+    snapshots into a fresh export root, and every report section is read
+    from the newest snapshots; one row per section row, as JSON."""
+    work = new_run_dir(spark, "report")
+    lake, export = f"{work}/lake", f"{work}/export"
+    silver_job.write_silver(
+        spark, _table(spark, root, "trade_records"), _table(spark, root, "tick_envelopes"), lake, export_root=export
+    )
+    gold_job.silver_to_gold(spark, lake, _table(spark, root, "users"), export)
+    sections = dashboard.report(spark, export, REPORT_START, REPORT_END)
+    sections["export_folders"] = snapshot_ops.choose_snapshots(_table(spark, root, "export_files"))
+    return dashboard.report_rows(sections)
+
+
+def refresh_cycle(spark: SparkSession, root: str, cycles: int = 3) -> DataFrame:
+    """The scheduled cycle over a landing folder that fills up between
+    cycles (the landing listing replayed in file-time order): ingest, silver
+    and gold per cycle, with each stage's outcome."""
+    from ..streaming.common import arrival_slices
+
+    work = new_run_dir(spark, "cycle")
+    landing = f"{work}/landing"
+    users = _table(spark, root, "users")
+    results = []
+    for i, part in enumerate(arrival_slices(_table(spark, root, "landing_files"), "file_mtime", cycles)):
+        part.write.mode("append").parquet(landing)
+        results.extend(refresh.run_cycle(
+            spark, i + 1, spark.read.parquet(landing), f"{work}/bronze", f"{work}/lake", f"{work}/export", users,
+            max_files=None,
+        ))
+    return refresh.results_frame(spark, results)
