@@ -78,10 +78,17 @@ def bybit_rule(v: Column) -> Column:
     )
 
 
-def parse_response(exchange: Column, text: Column) -> Column:
+def parse_payload(text: Column) -> Column:
+    """The response as a ``VARIANT`` when it is exactly one strict JSON value."""
+    return F.when(is_single_json_value(text), F.try_parse_json(text))
+
+
+def parse_response(exchange: Column, text: Column, v: Column | None = None) -> Column:
     """The ``parsed`` struct (last_price, quote_symbol, parse_error) of one
-    response, for an already canonical exchange label."""
-    v = F.when(is_single_json_value(text), F.try_parse_json(text))
+    response, for an already canonical exchange label.  ``v`` is the parsed
+    payload when already computed."""
+    if v is None:
+        v = parse_payload(text)
     known = exchange.isin("binance", "kraken", "okx", "bybit")
     return (
         F.when(~F.coalesce(known, F.lit(False)), _fail("unknown_exchange"))
@@ -94,11 +101,16 @@ def parse_response(exchange: Column, text: Column) -> Column:
 
 
 def with_parsed(responses: DataFrame) -> DataFrame:
-    """Responses with a canonical ``exchange`` and their ``parsed`` struct."""
+    """Responses with a canonical ``exchange`` and their ``parsed`` struct.
+    The payload is parsed once into its own column, so every rule reads the
+    same binary value instead of parsing the text again."""
     ex = canonical_label(F.col("exchange"))
-    return responses.withColumn("exchange", ex).withColumn(
-        "parsed", parse_response(F.col("exchange"), F.col("response"))
+    parsed = (
+        responses.withColumn("exchange", ex)
+        .withColumn("_payload", parse_payload(F.col("response")))
+        .withColumn("parsed", parse_response(F.col("exchange"), F.col("response"), F.col("_payload")))
     )
+    return parsed.drop("_payload")
 
 
 def normalize_responses(responses: DataFrame) -> DataFrame:
