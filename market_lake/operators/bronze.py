@@ -73,11 +73,13 @@ def assign_partition(files: DataFrame) -> DataFrame:
     )
 
 
-def file_outcomes(files: DataFrame) -> DataFrame:
-    """Scanned files with status and bronze date parts (null when skipped)."""
+def file_outcomes(files: DataFrame, keep=()) -> DataFrame:
+    """Scanned files with status and bronze date parts (null when skipped);
+    ``keep`` names extra input columns to carry along."""
     classified = assign_partition(classify_landing(files))
     moved = F.col("status") == "moved"
     return classified.select(
+        *keep,
         "source_file",
         "body",
         "file_mtime",
@@ -122,4 +124,4 @@ def not_yet_ingested(files: DataFrame, bronze: DataFrame | None) -> DataFrame:
     key columns of bronze are read, never the stored bodies."""
     if bronze is None:
         return files
-    return files.join(bronze.select(*FILE_KEY).distinct(), on=list(FILE_KEY), how="left_anti")
+    return files.join(bronze.select(*FILE_KEY), on=list(FILE_KEY), how="left_anti")

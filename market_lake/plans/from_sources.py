@@ -221,9 +221,7 @@ def plan_ingest(spark: SparkSession, root: str) -> DataFrame:
 def ingest_capped_pass(spark: SparkSession, root: str, max_files: int = 200) -> DataFrame:
     """The files a pass capped at ``max_files`` takes, and how each ends."""
     taken = bronze.limit_batch(_scanned(spark, root), max_files)
-    out = bronze.file_outcomes(taken.drop("position")).join(
-        taken.select("position", "source_file", "file_mtime", "body"), ["source_file", "file_mtime", "body"]
-    )
+    out = bronze.file_outcomes(taken, keep=("position",))
     return out.select("position", "source_file", "file_mtime", "status", "year", "month", "day")
 
 
