@@ -124,3 +124,44 @@ def approx_price_quantiles_daily(ticks: DataFrame, accuracy: int = 10000) -> Dat
         F.percentile_approx("last_price", 0.95, accuracy).alias("p95"),
         F.count(F.lit(1)).alias("tick_count"),
     )
+
+
+def vwap_daily(tx: DataFrame) -> DataFrame:
+    """Volume-weighted average price per UTC day, next to the plain mean the
+    gold tables carry.  Rows without a volume do not weigh in; a day whose
+    volumes are all missing has a null VWAP."""
+    weighted = F.when(F.col("volume_xlm").isNotNull(), F.col("price_usd") * F.col("volume_xlm"))
+    return tx.groupBy(bucket(F.col("event_ts"), "day").alias("day_ts")).agg(
+        F.try_divide(F.sum(weighted), F.sum(F.when(F.col("price_usd").isNotNull(), F.col("volume_xlm"))))
+        .alias("vwap_usd"),
+        F.avg("price_usd").alias("avg_price_usd"),
+        F.sum("volume_xlm").alias("total_volume_xlm"),
+        F.count(F.lit(1)).alias("tx_count"),
+    )
+
+
+def exchange_spread_hourly(prices_hourly: DataFrame) -> DataFrame:
+    """Cross-venue dislocation per UTC hour and quote currency: how many
+    exchanges quoted, their lowest and highest hourly mean price and the
+    spread between them."""
+    return prices_hourly.groupBy("hour_ts", "quote_symbol").agg(
+        F.count(F.lit(1)).alias("exchanges"),
+        F.min("avg_price").alias("low_avg_price"),
+        F.max("avg_price").alias("high_avg_price"),
+        (F.max("avg_price") - F.min("avg_price")).alias("spread"),
+    )
+
+
+def duplicate_trades_daily(tx: DataFrame) -> DataFrame:
+    """Data quality per UTC day: rows, distinct trade ids and rows that repeat
+    an id already seen that day.  Counting runs in two aggregation steps
+    (per day and id, then per day), so a heavily repeated id costs one row
+    per task."""
+    per_id = tx.groupBy(bucket(F.col("event_ts"), "day").alias("day_ts"), "transaction_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_id.groupBy("day_ts").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_ids"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_rows"),
+    )

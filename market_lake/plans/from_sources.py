@@ -350,3 +350,18 @@ def refresh_cycle(spark: SparkSession, root: str, cycles: int = 3) -> DataFrame:
             max_files=None,
         ))
     return refresh.results_frame(spark, results)
+
+
+def vwap_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volume-weighted average trade price."""
+    return gold.vwap_daily(silver_transactions(spark, root))
+
+
+def exchange_spread_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly spread of mean prices across exchanges per quote currency."""
+    return gold.exchange_spread_hourly(prices_hourly_by_exchange(spark, root))
+
+
+def duplicate_trades_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts of repeated trade ids in silver."""
+    return gold.duplicate_trades_daily(silver_transactions(spark, root))

@@ -535,3 +535,22 @@ SELECT exchange, {tz('ts_utc')} AS event_ts, last_price, quote_symbol FROM (
            ORDER BY ts_utc DESC, last_price DESC, quote_symbol ASC NULLS LAST) AS rn
   FROM silver_ticks
 ) WHERE rn = 1"""
+
+VWAP_DAILY_SQL = f"""WITH {SILVER_TRANSACTIONS_CTE}
+SELECT {tz("date_trunc('day', ts_utc)")} AS day_ts,
+       sum(price_usd * volume_xlm) / sum(volume_xlm) AS vwap_usd,
+       avg(price_usd) AS avg_price_usd, sum(volume_xlm) AS total_volume_xlm,
+       CAST(count(*) AS BIGINT) AS tx_count
+FROM silver_tx GROUP BY date_trunc('day', ts_utc)"""
+
+EXCHANGE_SPREAD_HOURLY_SQL = f"""WITH {PRICES_HOURLY_CTE}
+SELECT {tz('hour_utc')} AS hour_ts, quote_symbol, CAST(count(*) AS BIGINT) AS exchanges,
+       min(avg_price) AS low_avg_price, max(avg_price) AS high_avg_price,
+       max(avg_price) - min(avg_price) AS spread
+FROM prices_hourly GROUP BY hour_utc, quote_symbol"""
+
+DUPLICATE_TRADES_DAILY_SQL = f"""WITH {SILVER_TRANSACTIONS_CTE}
+SELECT {tz("date_trunc('day', ts_utc)")} AS day_ts, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT transaction_id) AS BIGINT) AS distinct_ids,
+       CAST(count(*) - count(DISTINCT transaction_id) AS BIGINT) AS repeated_rows
+FROM silver_tx GROUP BY date_trunc('day', ts_utc)"""
