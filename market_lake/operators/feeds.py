@@ -146,10 +146,12 @@ def validate_feed(normalized: DataFrame) -> DataFrame:
     return normalized.select("exchange", "event_ts", "fetch_ok", "last_price", "parse_error", passed.alias("passed"))
 
 
-def feed_summary(validated: DataFrame) -> DataFrame:
-    """Feed health per exchange and UTC day: responses scanned, fetches that
-    succeeded and failed, and validations that failed."""
-    return validated.groupBy("exchange", F.to_date("event_ts").alias("day")).agg(
+def feed_summary(validated: DataFrame, by=None) -> DataFrame:
+    """Feed health per exchange and UTC day (or per the ``by`` columns, such
+    as a polling round id): responses scanned, fetches that succeeded and
+    failed, and validations that failed."""
+    keys = by if by is not None else [F.col("exchange"), F.to_date("event_ts").alias("day")]
+    return validated.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("scanned"),
         F.count_if(F.col("fetch_ok")).alias("succeeded"),
         F.count_if(~F.col("fetch_ok")).alias("failed"),
@@ -157,6 +159,22 @@ def feed_summary(validated: DataFrame) -> DataFrame:
     )
 
 
+class FeedValidationError(RuntimeError):
+    """Raised when a validated feed holds a failing response."""
+
+
+def assert_feed_passed(validated: DataFrame) -> None:
+    """Fail the run when any response failed validation; only the first
+    failing row is fetched."""
+    bad = validated.where(~F.col("passed")).limit(1).collect()
+    if bad:
+        r = bad[0]
+        raise FeedValidationError(
+            f"feed validation failed: exchange={r['exchange']} fetch_ok={r['fetch_ok']} "
+            f"last_price={r['last_price']} parse_error={r['parse_error']}"
+        )
+
+
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write records as compact UTF-8 JSON lines, keeping null fields."""
     df.write.mode("append").option("ignoreNullFields", "false").json(path)

@@ -143,3 +143,9 @@ def coerce_time(df: DataFrame, src: str, dst: str) -> DataFrame:
     """Read a time column leniently (any ISO date or date-time, UTC when no
     zone) into ``dst`` and drop rows whose time cannot be read."""
     return df.withColumn(dst, parse_iso_ts(F.col(src))).where(F.col(dst).isNotNull())
+
+
+def order_by_time(df: DataFrame, time_col: str, keys=()) -> DataFrame:
+    """Ascending by time, then by the given keys (country, exchange, quote),
+    for serving; stored files keep no order."""
+    return df.orderBy(F.col(time_col).asc(), *[F.col(k).asc_nulls_last() for k in keys])

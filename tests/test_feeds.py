@@ -72,3 +72,18 @@ def test_every_rule_and_code(spark):
 def test_matches_reference_sql(spark, data_dir, sf, name, sql):
     root = os.path.join(data_dir, sf)
     assert_same_rows(getattr(q, name)(spark, root), root, sql)
+
+
+def test_validation_failure_stops_the_run(spark, data_dir):
+    validated = q.validate_feed(spark, os.path.join(data_dir, "odd"))
+    with pytest.raises(feeds.FeedValidationError):
+        feeds.assert_feed_passed(validated)
+    feeds.assert_feed_passed(validated.where("passed"))
+
+
+def test_envelopes_round_trip_through_json_lines(spark, data_dir):
+    df = q.capture_envelopes_json(spark, os.path.join(data_dir, "odd"))
+    back = {(r.exchange, r.event_ts, r.response) for r in df.collect()}
+    built = {(r.exchange, r.event_ts, r.response) for r in q.build_envelopes(spark, os.path.join(data_dir, "odd")).collect()}
+    assert back == built
+    assert df.where("url IS NULL").count() == q.build_envelopes(spark, os.path.join(data_dir, "odd")).where("url IS NULL").count()

@@ -75,3 +75,17 @@ def test_daily_range_prunes_row_groups(spark, tmp_path):
     sel = serving.filter_date_range(spark.read.parquet(str(tmp_path / "d")), "day_ts", dt.date(1970, 1, 5), "1970-01-06")
     assert sel.count() == 2
     assert "GreaterThanOrEqual(day_ts" in _plan(sel)
+
+
+def test_json_tree_scans(spark, tmp_path):
+    from market_lake import schemas
+    from market_lake.sources.json_files import scan_json_inferred, scan_json_typed
+
+    day = tmp_path / "year=2024" / "month=03" / "day=01"
+    day.mkdir(parents=True)
+    (day / "xlm_v1_a.json").write_text('{"transaction_id":"t1","user_id":1,"price_usd":"0.5","event_ts":"x"}\n')
+    (day / "xlm_api_b.json").write_text('{"exchange":"okx","parsed":{"last_price":0.1}}\n')
+    typed = scan_json_typed(spark, str(tmp_path), schemas.RAW_TRANSACTION_DDL).collect()
+    assert len(typed) == 2 and {r.transaction_id for r in typed} == {"t1", None}
+    inferred = scan_json_inferred(spark, str(tmp_path))
+    assert {"transaction_id", "exchange", "parsed"} <= set(inferred.columns)
