@@ -53,3 +53,13 @@ def write_silver(
 def row_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """The counts a silver run reports, as ``table_name, row_count`` rows."""
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
+
+
+def run_silver(
+    spark: SparkSession, bronze_path: str, lake: str, export_root: str | None = None, fmt: str = "parquet",
+    run_id: str | None = None,
+) -> dict[str, int]:
+    """The silver job over a bronze table: read the moved bodies with
+    declared schemas, write both silver tables and report their row counts."""
+    raw_tx, envelopes = bronze_records(spark, bronze_path)
+    return write_silver(spark, raw_tx, envelopes, lake, fmt, export_root, run_id)
