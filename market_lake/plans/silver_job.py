@@ -34,7 +34,11 @@ def write_silver(
 ) -> dict[str, int]:
     """Clean and overwrite ``xlm_transactions`` and ``xlm_price_ticks``, export
     a run snapshot of the ticks from the written table, and return the rows
-    written per table, counted while writing."""
+    written per table, counted while writing.
+
+    Each task sorts its rows by event time before writing, so Parquet
+    row-group statistics let time-range filters (recent ticks, report
+    periods) skip row groups; the sort is local and adds no shuffle."""
     ensure_utc(spark)
     counts = {}
     for name, df in (
@@ -42,7 +46,8 @@ def write_silver(
         (schemas.SILVER_TICKS, silver.clean_ticks(envelopes)),
     ):
         obs = Observation(name)
-        write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{lake}/{name}", fmt)
+        counted = df.observe(obs, F.count(F.lit(1)).alias("n")).sortWithinPartitions("event_ts")
+        write_table(counted, f"{lake}/{name}", fmt)
         counts[name] = int(obs.get.get("n", 0) or 0)
     if export_root is not None:
         ticks = spark.read.format(fmt).load(f"{lake}/{schemas.SILVER_TICKS}")

@@ -40,3 +40,14 @@ def test_user_dimension_versions(spark, data_dir, tmp_path):
     assert len(first) == len({k for k, _ in first})
     rejects = spark.read.parquet(f"{dim}/users_rejects__20240302T000000000000Z")
     assert rejects.where("reason IS NULL").count() == 0
+
+
+def test_failed_stage_is_recorded_and_the_cycle_goes_on(spark, data_dir, tmp_path):
+    from market_lake.plans import refresh
+
+    root = os.path.join(data_dir, "odd")
+    users = spark.read.parquet(os.path.join(root, "users.parquet"))
+    broken = spark.createDataFrame([("xlm_a.json",)], "source_file string")
+    results = refresh.run_cycle(spark, 1, broken, str(tmp_path / "b"), str(tmp_path / "l"), str(tmp_path / "e"), users)
+    outcome = {r.stage: r.ok for r in results}
+    assert outcome == {"ingest": False, "silver": True, "gold": True}
