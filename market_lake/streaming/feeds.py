@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ..operators.feeds import feed_summary, normalize_responses, validate_feed
-from .common import publish_version, trigger_kwargs
+from .common import start_merged_aggregate, trigger_kwargs
 
 
 def start_normalize(responses: DataFrame, out: str, checkpoint: str, trigger: str | None = "availableNow"):
@@ -24,16 +24,7 @@ def start_normalize(responses: DataFrame, out: str, checkpoint: str, trigger: st
 def start_feed_summary(responses: DataFrame, out_root: str, name: str, checkpoint: str,
                        trigger: str | None = "availableNow"):
     """Keep the per exchange and day counters current; the counts live in
-    the checkpointed state store, so restarts never count twice."""
-
-    def publish(state: DataFrame, batch_id: int) -> None:
-        publish_version(state, out_root, name, batch_id)
-
-    return (
-        feed_summary(validate_feed(normalize_responses(responses)))
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_kwargs(trigger))
-        .start()
-    )
+    the checkpointed state store, so restarts never count twice, and each
+    batch merges the days it changed into the published table."""
+    summary = feed_summary(validate_feed(normalize_responses(responses)))
+    return start_merged_aggregate(summary, ["exchange", "day"], out_root, name, checkpoint, trigger)

@@ -8,17 +8,7 @@ from ..functions.times import bucket
 from ..operators.gold import tick_measures
 from ..operators.serving import latest_price_by_exchange, recent_ticks
 from ..operators.silver import clean_ticks
-from .common import publish_version, read_published, trigger_kwargs
-
-
-def _persisted(fn):
-    def run(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        df.count()
-        fn(df, batch_id)
-        df.unpersist()
-
-    return run
+from .common import publish_version, read_published, start_merged_aggregate, trigger_kwargs
 
 
 def start_price_buckets(
@@ -33,22 +23,23 @@ def start_price_buckets(
     """Keep per-bucket price measures per exchange and quote currency.
 
     Spark's state store holds one (sum, count, min, max) row per bucket,
-    exchange and quote, so late ticks update their own bucket.  With a
+    exchange and quote, so late ticks update their own bucket; each batch
+    merges the buckets it changed into the published table.  With a
     ``watermark`` (such as ``"2 days"``) state older than it is dropped and
     later ticks for it are ignored; without one nothing is dropped.
     """
     ticks = clean_ticks(envelopes)
+    col = {"hour": "hour_ts", "day": "day_ts"}[grain]
     if watermark is not None:
         ticks = ticks.withWatermark("event_ts", watermark)
-    col = {"hour": "hour_ts", "day": "day_ts"}[grain]
-    agg = ticks.groupBy(bucket(F.col("event_ts"), grain).alias(col), "exchange", "quote_symbol").agg(*tick_measures())
-    return (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(_persisted(lambda df, bid: publish_version(df, out_root, name, bid)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_kwargs(trigger))
-        .start()
-    )
+        key = F.window("event_ts", f"1 {grain}")
+        agg = ticks.groupBy(key, "exchange", "quote_symbol").agg(*tick_measures())
+        agg = agg.select(F.col("window.start").alias(col), *[c for c in agg.columns if c != "window"])
+    else:
+        agg = ticks.groupBy(bucket(F.col("event_ts"), grain).alias(col), "exchange", "quote_symbol").agg(
+            *tick_measures()
+        )
+    return start_merged_aggregate(agg, [col, "exchange", "quote_symbol"], out_root, name, checkpoint, trigger)
 
 
 def start_latest_price(envelopes: DataFrame, out_root: str, name: str, checkpoint: str,
