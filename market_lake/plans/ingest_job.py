@@ -54,12 +54,11 @@ def landing_to_bronze(
         row = bronze.ingest_summary(outcomes).first()
         return IngestResult(int(row["scanned"]), int(row["moved"]), int(row["skipped"]))
     obs = Observation("ingest")
-    counted = outcomes.observe(
-        obs,
+    metrics = [
         F.count(F.lit(1)).alias("scanned"),
         F.count_if(F.col("status") == "moved").alias("moved"),
         F.count_if(F.col("status") == "skipped").alias("skipped"),
-    )
-    write_bronze(counted, bronze_path)
+    ]
+    write_bronze(outcomes, bronze_path, observe=(obs, metrics))
     got = obs.get
     return IngestResult(int(got["scanned"]), int(got["moved"]), int(got["skipped"]))
