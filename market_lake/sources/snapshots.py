@@ -27,10 +27,12 @@ def write_snapshot(df: DataFrame, root: str, table: str, run_id: str) -> str:
     return path
 
 
-def list_export_root(spark: SparkSession, root: str) -> DataFrame:
+def list_export_root(spark: SparkSession, root: str, tables=None) -> DataFrame:
     """List an export root as ``path, size_bytes, modified_at`` rows with
     paths relative to the root.  Only file metadata is read (through the
-    Hadoop file system, as Spark's own file index does)."""
+    Hadoop file system, as Spark's own file index does).  With ``tables``,
+    only their folders (``T`` and ``T__*``) are walked, so other tables and
+    writes in progress elsewhere under the root are never listed."""
     sc = spark.sparkContext
     jvm = sc._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
@@ -38,20 +40,25 @@ def list_export_root(spark: SparkSession, root: str) -> DataFrame:
     prefix = fs.makeQualified(base).toString().rstrip("/") + "/"
     rows = []
     if fs.exists(base):
-        it = fs.listFiles(base, True)
-        while it.hasNext():
-            st = it.next()
-            full = st.getPath().toString()
-            rows.append(
-                (
-                    full[len(prefix):] if full.startswith(prefix) else full,
-                    int(st.getLen()),
-                    dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc),
-                )
-            )
+        for top in fs.listStatus(base):
+            name = top.getPath().getName()
+            if tables is not None and not any(name == t or name.startswith(t + "__") for t in tables):
+                continue
+            if not top.isDirectory():
+                rows.append((name, int(top.getLen()), _mtime(top)))
+                continue
+            it = fs.listFiles(top.getPath(), True)
+            while it.hasNext():
+                st = it.next()
+                full = st.getPath().toString()
+                rows.append((full[len(prefix):] if full.startswith(prefix) else full, int(st.getLen()), _mtime(st)))
     return spark.createDataFrame(rows, schemas.LISTING_DDL)
 
 
+def _mtime(status) -> dt.datetime:
+    return dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+
+
 def read_latest_snapshot(
     spark: SparkSession, root: str, table: str, optional: bool = False, pin_run: str | None = None,
     schema: str | None = None, before: str | None = None,
@@ -59,7 +66,7 @@ def read_latest_snapshot(
     """Load the folder a reader should use for ``table`` (see
     ``choose_snapshots``).  No complete folder is an error unless
     ``optional``, which gives an empty DataFrame of ``schema`` (or ``None``)."""
-    chosen = choose_snapshots(list_export_root(spark, root), [table], pin_run, before).collect()
+    chosen = choose_snapshots(list_export_root(spark, root, [table]), [table], pin_run, before).collect()
     if not chosen:
         if not optional:
             raise FileNotFoundError(f"no complete snapshot of {table} under {root}")
