@@ -17,7 +17,7 @@ from ..operators import snapshots as snapshot_ops
 from ..session import ensure_utc, new_run_dir
 from ..sources import snapshots
 from ..sources.landing import read_bronze
-from ..sources.tables import source_table
+from ..sources.tables import read_table, source_table
 from ..streaming.common import arrival_slices
 from . import dashboard, gold_job, ingest_job, refresh, silver_job
 
@@ -272,7 +272,7 @@ def landing_to_country_daily(spark: SparkSession, root: str) -> DataFrame:
     raw_tx, envelopes = silver_job.bronze_records(spark, bronze_path)
     silver_job.write_silver(spark, raw_tx, envelopes, lake, export_root=export)
     gold_job.silver_to_gold(spark, lake, _table(spark, root, "users"), export)
-    return spark.read.parquet(f"{lake}/{schemas.GOLD_BY_COUNTRY_DAILY}")
+    return read_table(spark, lake, schemas.GOLD_BY_COUNTRY_DAILY)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from ..operators import silver
 from ..session import ensure_utc
 from ..sources.landing import read_bronze
 from ..sources.snapshots import new_run_id, write_snapshot
-from ..sources.tables import write_table
+from ..sources.tables import read_table, write_table
 
 
 def bronze_records(spark: SparkSession, bronze_path: str) -> tuple[DataFrame, DataFrame]:
@@ -32,7 +32,8 @@ def write_silver(
     export_root: str | None = None,
     run_id: str | None = None,
 ) -> dict[str, int]:
-    """Clean and overwrite ``xlm_transactions`` and ``xlm_price_ticks``, export
+    """Clean and replace ``xlm_transactions`` and ``xlm_price_ticks`` (as new
+    versions under ``lake``), export
     a run snapshot of the ticks from the written table, and return the rows
     written per table, counted while writing.
 
@@ -40,6 +41,7 @@ def write_silver(
     row-group statistics let time-range filters (recent ticks, report
     periods) skip row groups; the sort is local and adds no shuffle."""
     ensure_utc(spark)
+    run_id = run_id or new_run_id()
     counts = {}
     for name, df in (
         (schemas.SILVER_TRANSACTIONS, silver.clean_transactions(raw_transactions)),
@@ -47,11 +49,11 @@ def write_silver(
     ):
         obs = Observation(name)
         counted = df.observe(obs, F.count(F.lit(1)).alias("n")).sortWithinPartitions("event_ts")
-        write_table(counted, f"{lake}/{name}", fmt)
+        write_table(counted, lake, name, fmt, run_id)
         counts[name] = int(obs.get.get("n", 0) or 0)
     if export_root is not None:
-        ticks = spark.read.format(fmt).load(f"{lake}/{schemas.SILVER_TICKS}")
-        write_snapshot(ticks, export_root, schemas.SILVER_TICKS, run_id or new_run_id())
+        ticks = read_table(spark, lake, schemas.SILVER_TICKS, fmt)
+        write_snapshot(ticks, export_root, schemas.SILVER_TICKS, run_id)
     return counts
 
 

@@ -6,6 +6,7 @@ from market_lake import schemas
 from market_lake.plans import dimension_job, gold_job, ingest_job, silver_job
 from market_lake.sources.snapshots import list_export_root
 from market_lake.operators.snapshots import choose_snapshots
+from market_lake.sources.tables import read_table, write_table
 
 
 def test_jobs_from_landing_to_gold_and_without_ticks(spark, data_dir, tmp_path):
@@ -22,7 +23,7 @@ def test_jobs_from_landing_to_gold_and_without_ticks(spark, data_dir, tmp_path):
     assert chosen == set(schemas.EXPORTED_TABLES)
 
     only_trades = str(tmp_path / "only_trades")
-    spark.read.parquet(f"{lake}/{schemas.SILVER_TRANSACTIONS}").write.parquet(f"{only_trades}/{schemas.SILVER_TRANSACTIONS}")
+    write_table(read_table(spark, lake, schemas.SILVER_TRANSACTIONS), only_trades, schemas.SILVER_TRANSACTIONS)
     published = gold_job.silver_to_gold(spark, only_trades, users, str(tmp_path / "export2"))
     assert sorted(published) == sorted([schemas.GOLD_HOURLY, schemas.GOLD_DAILY, schemas.GOLD_BY_COUNTRY_DAILY])
 
