@@ -143,3 +143,15 @@ def test_landing_outcomes_and_cap(spark):
     assert (s.scanned, s.moved, s.skipped) == (6, 4, 2)
     capped = [r.source_file for r in bronze.limit_batch(scanned, 2).orderBy("position").collect()]
     assert capped == ["xlm_a.json", "xlm_b.json"]
+
+
+def test_ordering_tails_and_previews_on_small_tables(spark, tx, users):
+    by_country = gold.trades_by_country_daily(tx, users)
+    ordered = [(r.day_ts.day, r.country_code) for r in serving.order_by_time(by_country, "day_ts", ["country_code"]).collect()]
+    assert ordered == [(1, "BR"), (1, "US")]
+    tail = serving.tail_rows(gold.trades_hourly(tx), "hour_ts", 25).collect()
+    assert [r.position for r in tail] == [1, 2, 3] and tail[0].hour_ts < tail[-1].hour_ts
+    first = serving.preview(tx, [F.col("event_ts").asc(), F.col("transaction_id").asc()], 2).collect()
+    assert [r.transaction_id for r in first] == ["t1", "t2"]
+    assert serving.filter_exchanges(tx.withColumn("exchange", F.lit("okx")), []).count() == 0
+    assert serving.filter_exchanges(tx.withColumn("exchange", F.lit("okx")), None).count() == tx.count()
