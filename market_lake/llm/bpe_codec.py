@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -21,9 +22,9 @@ CONTROLS = re.compile("[\x1c-\x1f]")
 FIRST_MARK = "\u0300"
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Encoded pieces a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 #: Characters of text encoded at a time.
-SLICE = 8_000_000
+SLICE = 2_000_000
 
 
 class PieceEncoder:
@@ -48,6 +49,13 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
+@lru_cache(maxsize=1)
+def trie_encoder(tokenizer_json: str) -> "TrieEncoder":
+    """The encoder of a worker process, which keeps what it has learnt from
+    one task to the next."""
+    return TrieEncoder(tokenizer_json)
+
+
 class TrieEncoder(PieceEncoder):
     """Encodes the words of new pieces together, by their trie."""
 
@@ -91,8 +99,8 @@ class TextDecoder:
     """Texts of ids: the tokens' strings with one space between them, for
     tokenizer files that name no decoder."""
 
-    def __init__(self, tokenizer_json: str):
-        self.strings = Vocabulary(tokenizer_json).strings
+    def __init__(self, vocabulary: Vocabulary):
+        self.strings = vocabulary.strings
 
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.strings.__getitem__, memoryview(ids).cast("I")))
@@ -126,7 +134,8 @@ def encode_documents(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     key = rows.schema[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = TrieEncoder(file.value), TextDecoder(file.value)
+        encoder = trie_encoder(file.value)
+        decoder = TextDecoder(encoder.vocabulary)
         for batch in batches:
             for start, texts in slices(batch.column(1)):
                 ids = encoder.encode(texts)

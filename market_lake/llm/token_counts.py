@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -64,6 +65,12 @@ class TokenCounter:
         return totals
 
 
+@lru_cache(maxsize=1)
+def token_counter(tokenizer_json: str) -> TokenCounter:
+    """The counter of a worker process, kept from one task to the next."""
+    return TokenCounter(tokenizer_json)
+
+
 def count_tokens(df: DataFrame, tokenizer_json: str, limit: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Size of every text in bytes and tokens.
 
@@ -78,7 +85,7 @@ def count_tokens(df: DataFrame, tokenizer_json: str, limit: int = 1024, id_col:
     key = rows.schema[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(file.value)
+        counter = token_counter(file.value)
         for batch in batches:
             counts = [n for _, texts in slices(batch.column(2)) for n in counter.count(texts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())], [key.name, "n_bytes", "n_tokens"])
