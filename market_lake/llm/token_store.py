@@ -10,10 +10,12 @@ of its sections too, from the coder states saved at its start.
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -50,6 +52,13 @@ class LibraryEncoder(PieceEncoder):
                 self.known[piece] = np.array(e.ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def library_encoder(tokenizer_json: str) -> LibraryEncoder:
+    """The encoder of a worker process, which keeps what it has learnt from
+    one task to the next."""
+    return LibraryEncoder(tokenizer_json)
+
+
 class Coder:
     """Codes blocks of ids under one frequency table."""
 
@@ -150,7 +159,7 @@ def write_tokens(df: DataFrame, path: str, tokenizer_json: str, end_id: int = 2,
     rows = rows.repartitionByRange("doc").sortWithinPartitions("doc").select(F.spark_partition_id().alias("shard"), "doc", "text_")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, block, first = LibraryEncoder(file.value), 0, 0, 0
+        encoder, shard, block, first = library_encoder(file.value), 0, 0, 0
         docs, held, size = [], [], 0
         for batch in batches:
             for start, texts in slices(batch.column(2)):
@@ -211,6 +220,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     shared = spark.sparkContext.broadcast(_arrays(spark.read.parquet(f"{path}/frequencies")))
     blocks = spark.read.parquet(f"{path}/blocks")
+    # One row per shard, which is a partition of the writing job.
+    sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("size")).orderBy("shard").collect()
+    starts = dict(zip([s.shard for s in sizes], accumulate([s.size for s in sizes], initial=0)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(*shared.value)
@@ -220,18 +232,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ends = lengths.cumsum()
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([block["shard"]] * len(ends), pa.int32()),
                         pa.array(block["doc_ids"], pa.int64()),
-                        pa.array(block["first_id"] + ends - lengths),
+                        pa.array(starts[block["shard"]] + block["first_id"] + ends - lengths),
                         pa.array(lengths),
                         pa.array([raw[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), lengths.tolist())], pa.binary()),
                     ],
-                    ["shard", "doc_id", "in_shard", "n_tokens", "ids"],
+                    ["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    # One row per shard; the running sum goes over these few.
-    sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("size"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shard_start"))
-    docs = blocks.mapInArrow(decode, "shard int, doc_id long, in_shard long, n_tokens long, ids binary")
-    return docs.join(starts, "shard").select("doc_id", (F.col("shard_start") + F.col("in_shard")).alias("start"), "n_tokens", "ids")
+    return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
