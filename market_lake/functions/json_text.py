@@ -25,12 +25,16 @@ def is_single_json_value(c) -> Column:
     ``try_parse_json`` rejects malformed text, repeated keys and bare
     ``NaN``/``Infinity`` but tolerates trailing text; wrapping the text in an
     array and counting its elements rejects the trailing text and a second
-    value.  Surrounding white space is allowed; a byte-order mark is not.
+    value.  An element put after it must count too, or else the text closed
+    the array itself.  Surrounding white space is allowed; a byte-order mark
+    and bytes that aren't UTF-8 are not.
     """
     s = _col(c)
     return F.coalesce(
         F.try_parse_json(s).isNotNull()
-        & (F.json_array_length(F.concat(F.lit("["), s, F.lit("]"))) == 1),
+        & F.is_valid_utf8(s)
+        & (F.json_array_length(F.concat(F.lit("["), s, F.lit("]"))) == 1)
+        & (F.json_array_length(F.concat(F.lit("["), s, F.lit(",0]"))) == 2),
         F.lit(False),
     )
 

@@ -16,13 +16,13 @@ WIRE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 COMPACT_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS'Z'"
 
 # Strict wire form: date, 'T', time with 1-3 fraction digits, then Z, +hh or +hhmm.
-_WIRE_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,3}(Z|[+-]\d{2}(\d{2})?)$"
+_WIRE_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,3}(Z|[+-]\d{2}(\d{2})?)\z"
 
 # Lenient ISO form; groups: 1 date, 2 hour, 3 minute, 4 second, 5 fraction, 6 zone.
 _ISO_RE = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 

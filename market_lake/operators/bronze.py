@@ -20,7 +20,7 @@ from ..functions.json_text import is_single_json_value, json_string_field
 from ..functions.times import date_parts, parse_iso_ts
 
 DEFAULT_PATTERN = "xlm_*.json"
-FILE_KEY = ("source_file", "file_mtime")
+FILE_KEY = ("source_file", "file_mtime", "body")
 BRONZE_COLUMNS = ("source_file", "body", "file_mtime", "status", "year", "month", "day")
 PARTITION_COLUMNS = ("status", "year", "month", "day")
 
@@ -36,7 +36,7 @@ def glob_to_regex(pattern: str) -> str:
             out.append(".")
         else:
             out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
+    return "(?s)^" + "".join(out) + "(?!.)"
 
 
 def scan_landing(listing: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -120,8 +120,7 @@ def ingest_summary(outcomes: DataFrame) -> DataFrame:
 
 
 def not_yet_ingested(files: DataFrame, bronze: DataFrame | None) -> DataFrame:
-    """Drop files already in bronze by (source_file, file_mtime).  Only the
-    key columns of bronze are read, never the stored bodies."""
+    """Drop files already in bronze: same name, time and body."""
     if bronze is None:
         return files
     return files.join(bronze.select(*FILE_KEY), on=list(FILE_KEY), how="left_anti")
