@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
-from ..operators.snapshots import choose_snapshots
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
@@ -55,6 +54,32 @@ def list_export_root(spark: SparkSession, root: str, tables=None) -> DataFrame:
     return spark.createDataFrame(rows, schemas.LISTING_DDL)
 
 
+def newest_complete(spark: SparkSession, root: str, table: str, pin_run: str | None = None, before: str | None = None) -> str | None:
+    """The folder ``choose_snapshots`` would choose for one table.  Folder
+    names are listed once and opened from the preferred one on, up to the
+    first complete one, so earlier runs cost nothing."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    base = hadoop.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()]
+    runs = {n: n[len(table) + 2 :] for n in names if n.startswith(f"{table}__")}
+    wanted = [n for n in runs if (pin_run is None or runs[n] == pin_run) and (before is None or runs[n] < before)]
+    own = [table] if table in names and pin_run is None and before is None else []
+    for name in own + sorted(wanted, reverse=True):
+        folder = hadoop.Path(base, name)
+        if not fs.exists(hadoop.Path(folder, "_SUCCESS")):
+            continue
+        top = len(fs.makeQualified(folder).toString()) + 1
+        files = fs.listFiles(folder, True)
+        while files.hasNext():
+            inside = files.next().getPath().toString()[top:]
+            if inside.endswith(".parquet") and not any(part.startswith("_") for part in inside.split("/")):
+                return name
+    return None
+
+
 def _mtime(status) -> dt.datetime:
     return dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
 
@@ -66,9 +91,9 @@ def read_latest_snapshot(
     """Load the folder a reader should use for ``table`` (see
     ``choose_snapshots``).  No complete folder is an error unless
     ``optional``, which gives an empty DataFrame of ``schema`` (or ``None``)."""
-    chosen = choose_snapshots(list_export_root(spark, root, [table]), [table], pin_run, before).collect()
-    if not chosen:
+    chosen = newest_complete(spark, root, table, pin_run, before)
+    if chosen is None:
         if not optional:
             raise FileNotFoundError(f"no complete snapshot of {table} under {root}")
         return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(f"{root.rstrip('/')}/{chosen[0]['folder']}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{chosen}")
