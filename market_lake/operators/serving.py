@@ -123,10 +123,12 @@ def distinct_exchanges(prices: DataFrame) -> DataFrame:
     return ex.select(F.row_number().over(Window.orderBy("exchange")).cast("int").alias("position"), "exchange")
 
 
-def tail_rows(df: DataFrame, key: str, n: int = 25) -> DataFrame:
-    """The ``n`` rows with the greatest ``key``, numbered oldest first."""
-    last = df.orderBy(F.col(key).desc()).limit(n)
-    return last.select(F.row_number().over(Window.orderBy(F.col(key).asc())).cast("int").alias("position"), *df.columns)
+def tail_rows(df: DataFrame, key: str, n: int = 25, ties=()) -> DataFrame:
+    """The ``n`` rows with the greatest ``key``, numbered oldest first.
+    Rows with equal keys are ordered by the columns ``ties``."""
+    order = [F.col(c) for c in (key, *ties)]
+    last = df.orderBy(*(c.desc() for c in order)).limit(n)
+    return last.select(F.row_number().over(Window.orderBy(*(c.asc() for c in order))).cast("int").alias("position"), *df.columns)
 
 
 def preview(df: DataFrame, order, n: int = 10) -> DataFrame:

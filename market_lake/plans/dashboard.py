@@ -57,10 +57,14 @@ def report(
             serving.filter_exchanges(serving.filter_date_range(price_hourly, "hour_ts", start, end), exchanges),
             "hour_ts", "avg_price", ("exchange", "quote_symbol")),
         "tail_hourly": serving.tail_rows(hourly, "hour_ts", tail_n),
-        "tail_daily": serving.tail_rows(daily, "day_ts", tail_n),
-        "tail_by_country_daily": serving.tail_rows(by_country, "day_ts", tail_n),
-        "tail_price_hourly": serving.tail_rows(price_hourly, "hour_ts", tail_n),
-        "tail_price_daily": serving.tail_rows(price_daily, "day_ts", tail_n),
+        "tail_daily": serving.tail_rows(serving.filter_date_range(daily, "day_ts", start, end), "day_ts", tail_n),
+        "tail_by_country_daily": serving.tail_rows(
+            serving.filter_date_range(by_country, "day_ts", start, end), "day_ts", tail_n, ("country_code",)),
+        "tail_price_daily": serving.tail_rows(
+            serving.filter_exchanges(serving.filter_date_range(price_daily, "day_ts", start, end), exchanges),
+            "day_ts", tail_n, ("exchange", "quote_symbol")),
+        "tail_ticks": serving.tail_rows(
+            serving.filter_exchanges(recent, exchanges), "event_ts", tail_n, ("exchange", "quote_symbol", "last_price")),
     }
 
 
