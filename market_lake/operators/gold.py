@@ -103,7 +103,7 @@ def prices_daily_by_exchange(ticks: DataFrame, extra_keys=()) -> DataFrame:
     return rollup(ticks, "day", ["exchange", "quote_symbol", *extra_keys], tick_measures())
 
 
-def approx_distinct_traders_daily(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_traders_daily(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null traders per day, with the
     exact row count.  The sketch is a fixed-size partial aggregate, so memory
     does not grow with the number of traders."""

@@ -19,9 +19,9 @@ class StageResult:
 
 def run_cycle(
     spark: SparkSession, cycle: int, landing, bronze_path: str, lake: str, export_root: str,
-    users: DataFrame, max_files: int | None = 200,
+    users: DataFrame, max_files: int | None = None,
 ) -> list[StageResult]:
-    """One cycle: a capped ingest pass, the silver job over all of bronze,
+    """One cycle: an ingest pass (of at most ``max_files`` files, if given), the silver job over all of bronze,
     then the gold job.  Each stage's error is caught and reported."""
     results = []
 
@@ -30,7 +30,7 @@ def run_cycle(
             detail = fn()
             results.append(StageResult(cycle, name, True, str(detail)))
         except Exception as e:
-            results.append(StageResult(cycle, name, False, f"{type(e).__name__}: {e}"[:500]))
+            results.append(StageResult(cycle, name, False, f"{type(e).__name__}: {e}"))
 
     stage("ingest", lambda: ingest_job.landing_to_bronze(spark, landing, bronze_path, max_files=max_files))
 
@@ -45,7 +45,7 @@ def run_cycle(
 
 def run_cycles(
     spark: SparkSession, landing, bronze_path: str, lake: str, export_root: str, users: DataFrame,
-    cycles: int, interval_seconds: float = 60.0, max_files: int | None = 200,
+    cycles: int, interval_seconds: float = 60.0, max_files: int | None = None,
 ) -> list[StageResult]:
     """Run ``cycles`` cycles, sleeping ``interval_seconds`` between them."""
     out = []

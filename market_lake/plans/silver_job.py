@@ -14,11 +14,9 @@ from ..sources.tables import read_table, write_table
 def bronze_records(spark: SparkSession, bronze_path: str) -> tuple[DataFrame, DataFrame]:
     """Raw trades and tick envelopes read with declared schemas from the
     moved bodies of the bronze table (no inference pass; the ``status``
-    partition filter prunes the skipped files)."""
-    b = read_bronze(spark, bronze_path)
-    if b is None:
-        return (spark.createDataFrame([], schemas.RAW_TRANSACTION_DDL),
-                spark.createDataFrame([], schemas.TICK_ENVELOPE_DDL))
+    partition filter prunes the skipped files).  A missing bronze table is an
+    error, so that it never empties silver."""
+    b = read_bronze(spark, bronze_path, optional=False)
     records = silver.records_from_bodies(b.where(F.col("status") == "moved"))
     return silver.raw_transactions_from_records(records), silver.envelopes_from_records(records)
 

@@ -24,12 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``
     (or the context's checkpoint directory), so files outlive a lost executor.
-    Only when neither is set (a local session) is a temporary folder made.
+    Only a local session may leave both unset, and then gets a temporary
+    folder: on a cluster each machine would write to a disk of its own.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         d = tempfile.mkdtemp(prefix="market-lake-")
         spark.sparkContext.setCheckpointDir(d)
     return d
