@@ -49,6 +49,11 @@ def test_failed_stage_is_recorded_and_the_cycle_goes_on(spark, data_dir, tmp_pat
     root = os.path.join(data_dir, "odd")
     users = spark.read.parquet(os.path.join(root, "users.parquet"))
     broken = spark.createDataFrame([("xlm_a.json",)], "source_file string")
-    results = refresh.run_cycle(spark, 1, broken, str(tmp_path / "b"), str(tmp_path / "l"), str(tmp_path / "e"), users)
-    outcome = {r.stage: r.ok for r in results}
-    assert outcome == {"ingest": False, "silver": True, "gold": True}
+    places = [str(tmp_path / d) for d in ("b", "l", "e")]
+    # Without a bronze table there is nothing to build silver from.
+    first = {r.stage: r.ok for r in refresh.run_cycle(spark, 1, broken, *places, users)}
+    assert first == {"ingest": False, "silver": False, "gold": False}
+    landing = spark.read.parquet(os.path.join(root, "landing_files.parquet"))
+    assert all(r.ok for r in refresh.run_cycle(spark, 2, landing, *places, users))
+    third = {r.stage: r.ok for r in refresh.run_cycle(spark, 3, broken, *places, users)}
+    assert third == {"ingest": False, "silver": True, "gold": True}
