@@ -78,15 +78,17 @@ def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Fit on every labelled document that isn't held out; ``None`` unless
     both classes have at least two."""
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out()).select(F.col("doc_id").alias("labelled_id"), "quality")
-    texts = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rows = texts.join(known, F.col("doc_id") == F.col("labelled_id")).select("quality", "text")
+    rows = df.select(F.col(id_col), F.col(text_col).cast("string").alias("text_"))
+    key = rows.schema[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.array([text_statistics(t.as_py()) for t in batch.column(1)]).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), *map(pa.array, np.ascontiguousarray(x.T))], ["quality", *FEATURES])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, np.ascontiguousarray(x.T))], ["doc_id", *FEATURES])
 
-    x = rows.mapInArrow(run, "quality int, " + ", ".join(f"{f} double" for f in FEATURES))
+    # Statistics are joined with the labels, not texts: they are far smaller.
+    x = rows.mapInArrow(run, f"doc_id {key.dataType.simpleString()}, " + ", ".join(f"{f} double" for f in FEATURES))
+    x = x.join(known, F.col("doc_id") == F.col("labelled_id"))
     spread = [F.covar_samp(a, b) for a in FEATURES for b in FEATURES]
     classes = x.groupBy("quality").agg(F.count("*"), *map(F.avg, FEATURES), *spread).orderBy("quality").collect()
     if len(classes) < 2 or min(c[1] for c in classes) < 2:
