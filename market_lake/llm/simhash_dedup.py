@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import component_roots
-from .storage import settled
+from .storage import settled, unused
 
 SEED = 42
 #: Numbers of partitions that the 64 bits may be split into.
@@ -176,5 +176,7 @@ def group_documents(df: DataFrame, width: int = 3, distance: int = 3, id_col: st
 def drop_near_duplicates(df: DataFrame, width: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``df`` with the smallest number of their group."""
     groups = group_documents(df, width, distance, id_col, text_col)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_"))
-    return df.join(others, F.col(id_col).cast("long") == F.col("copy_"), "left_anti")
+    copy = unused(df, "copy_id")
+    # The copies grow with the corpus, so they are never broadcast.
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(copy)).hint("merge")
+    return df.join(others, F.col(id_col).cast("long") == F.col(copy), "left_anti")
