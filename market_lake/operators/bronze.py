@@ -13,7 +13,7 @@ else by the file time.
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.json_text import is_single_json_value, json_string_field
@@ -39,14 +39,15 @@ def glob_to_regex(pattern: str) -> str:
     return "(?s)^" + "".join(out) + "(?!.)"
 
 
+def is_scanned(pattern: str = DEFAULT_PATTERN) -> Column:
+    """Whether a file sits directly in landing and its name matches ``pattern``."""
+    name = F.col("source_file")
+    return ~name.contains("/") & name.rlike(glob_to_regex(pattern))
+
+
 def scan_landing(listing: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Top-level files whose name matches ``pattern``, each file once."""
-    name = F.col("source_file")
-    return (
-        listing.select("source_file", "body", "file_mtime")
-        .where(~name.contains("/") & name.rlike(glob_to_regex(pattern)))
-        .dropDuplicates()
-    )
+    return listing.select("source_file", "body", "file_mtime").where(is_scanned(pattern)).dropDuplicates()
 
 
 def classify_landing(files: DataFrame) -> DataFrame:
@@ -124,3 +125,11 @@ def not_yet_ingested(files: DataFrame, bronze: DataFrame | None) -> DataFrame:
     if bronze is None:
         return files
     return files.join(bronze.select(*FILE_KEY), on=list(FILE_KEY), how="left_anti")
+
+
+def left_in_landing(listing: DataFrame, bronze: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """The files that must stay in landing: all but those that bronze holds
+    as ``moved``.  ``scanned`` tells rejected files from foreign ones."""
+    files = listing.select("source_file", "body", "file_mtime").dropDuplicates()
+    left = not_yet_ingested(files, bronze.where(F.col("status") == "moved"))
+    return left.select("source_file", "body", "file_mtime", is_scanned(pattern).alias("scanned"))

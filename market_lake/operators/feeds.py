@@ -12,7 +12,7 @@ is the first key of ``result`` in document order, which only the raw text
 keeps, so that key is read from the text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import variants as V
@@ -159,6 +159,37 @@ def feed_summary(validated: DataFrame, by=None) -> DataFrame:
     )
 
 
+def _runs(polls: DataFrame, *keys: str) -> DataFrame:
+    """Merge neighbouring polls (or runs of them) with the same outcome."""
+    w = Window.partitionBy(*keys).orderBy("started_at")
+    turn = F.when(F.lag("failed").over(w) == F.col("failed"), 0).otherwise(1)
+    numbered = polls.withColumn("turn", turn).withColumn("run", F.sum("turn").over(w))
+    return numbered.groupBy(*keys, "run").agg(
+        F.first("failed").alias("failed"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("polls").alias("polls"),
+    ).drop("run")
+
+
+def feed_outages(validated: DataFrame) -> DataFrame:
+    """Unbroken runs of failed polls per exchange, with the first poll that
+    passed afterwards (null while the feed is down).
+
+    Responses of one exchange at one time are one poll, which fails when none
+    of them passed. Runs are found per day first and then merged across days,
+    so a busy exchange never puts all its polls into one task.
+    """
+    polls = validated.groupBy("exchange", F.col("event_ts").alias("started_at")).agg((~F.bool_or("passed")).alias("failed"))
+    polls = polls.select("exchange", F.to_date("started_at").alias("day"), "started_at", F.col("started_at").alias("ended_at"),
+                         "failed", F.lit(1).cast("bigint").alias("polls"))
+    runs = _runs(_runs(polls, "exchange", "day"), "exchange")
+    after = F.lead("started_at").over(Window.partitionBy("exchange").orderBy("started_at"))
+    return runs.withColumn("recovered_at", after).where("failed").select(
+        "exchange", "started_at", F.col("ended_at").alias("last_failed_at"), "recovered_at", F.col("polls").alias("failed_polls")
+    )
+
+
 class FeedValidationError(RuntimeError):
     """Raised when a validated feed holds a failing response."""
 

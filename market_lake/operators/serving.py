@@ -131,6 +131,32 @@ def tail_rows(df: DataFrame, key: str, n: int = 25, ties=()) -> DataFrame:
     return last.select(F.row_number().over(Window.orderBy(*(c.asc() for c in order))).cast("int").alias("position"), *df.columns)
 
 
+#: Columns of a sample row that tables name differently, and their names there.
+SAMPLE_NAMES = {
+    "ts": ("hour_ts", "day_ts", "event_ts"),
+    "price": ("avg_price_usd", "avg_price", "last_price"),
+    "row_count": ("tx_count", "tick_count"),
+}
+#: Columns of a sample row, with their types.
+SAMPLE_COLUMNS = {
+    "ts": "timestamp", "country_code": "string", "exchange": "string", "quote_symbol": "string", "price": "double", "min_price": "double",
+    "max_price": "double", "total_volume_xlm": "double", "total_notional_usd": "double", "row_count": "bigint",
+}
+
+
+def sample_tables(tables: dict[str, DataFrame], n: int = 25) -> DataFrame:
+    """The last ``n`` rows of each table in one common shape, oldest first.
+    Columns that a table lacks are null."""
+    out = None
+    for name, df in tables.items():
+        found = {c: next((x for x in SAMPLE_NAMES.get(c, (c,)) if x in df.columns), None) for c in SAMPLE_COLUMNS}
+        shaped = df.select(*[(F.col(found[c]) if found[c] else F.lit(None)).cast(t).alias(c) for c, t in SAMPLE_COLUMNS.items()])
+        last = tail_rows(shaped, "ts", n, ("country_code", "exchange", "quote_symbol", "price"))
+        last = last.select(F.lit(name).alias("table_name"), "*")
+        out = last if out is None else out.unionByName(last)
+    return out
+
+
 def preview(df: DataFrame, order, n: int = 10) -> DataFrame:
     """The first ``n`` rows in a fixed order, numbered from 1."""
     return _ranked(df, order, n, "position")

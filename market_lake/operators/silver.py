@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import variants as V
+from ..functions.json_text import canonical_label
 from ..functions.times import parse_wire_ts
+from .feeds import parse_payload, parse_response
 
 TRANSACTION_COLUMNS = (
     "transaction_id",
@@ -87,9 +89,10 @@ def route_by_version(df: DataFrame, version: str) -> DataFrame:
     return df.where(F.col("schema_version") == F.lit(version))
 
 
-def flatten_ticks(envelopes: DataFrame) -> DataFrame:
+def flatten_ticks(envelopes: DataFrame, keep=()) -> DataFrame:
     """Lift the parsed price fields to top-level columns, parse the time and
-    drop the raw response.  A null ``parsed`` gives null fields."""
+    drop the raw response.  A null ``parsed`` gives null fields; ``keep`` names
+    further columns to carry along."""
     return envelopes.select(
         F.col("asset_symbol").cast("string"),
         F.col("exchange").cast("string"),
@@ -99,6 +102,7 @@ def flatten_ticks(envelopes: DataFrame) -> DataFrame:
         F.col("parsed.quote_symbol").cast("string").alias("quote_symbol"),
         F.col("parsed.parse_error").cast("string").alias("parse_error"),
         F.col("schema_version").cast("string"),
+        *keep,
     )
 
 
@@ -118,6 +122,53 @@ def clean_ticks(envelopes: DataFrame) -> DataFrame:
     return filter_valid_ticks(flatten_ticks(route_by_version(envelopes, "api_v1")))
 
 
+def reparse_ticks(envelopes: DataFrame) -> DataFrame:
+    """Silver price ticks read anew from the stored raw responses, so that a
+    corrected price rule also reaches history.  The price the envelope held
+    before stays beside the new one as ``stored_price``."""
+    current = (
+        route_by_version(envelopes, "api_v1")
+        .withColumn("stored_price", F.col("parsed.last_price").cast("double"))
+        .withColumn("payload", parse_payload(F.col("response")))
+        .drop("parsed")
+    )
+    parsed = parse_response(canonical_label(F.col("exchange")), F.col("response"), F.col("payload"))
+    # As a generated row the rules run once, not again for each field and filter.
+    current = current.select("*", F.explode(F.array(parsed)).alias("parsed"))
+    return filter_valid_ticks(flatten_ticks(current, keep=["stored_price"]))
+
+
+def _rejects(df: DataFrame, source: str, conditions: dict[str, Column]) -> DataFrame:
+    whole = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    reasons = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in conditions.items()]))
+    found = df.select(F.lit(source).alias("source"), "arrived_at", "event_ts", reasons.alias("reasons"), whole.alias("record"))
+    return found.where(F.size("reasons") > 0)
+
+
+def rejected_records(transactions: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """The trade records and tick envelopes that silver drops, each with all
+    conditions it fails and the whole record as JSON, for repair and replay.
+
+    A missing price rejects a trade only when no trade has a price, because
+    the mean fills it otherwise.
+    """
+    bad_time = parse_wire_ts(F.col("event_ts")).isNull()
+    mean = transactions.select(F.avg("price_usd")).scalar()
+    trades = _rejects(transactions, "trade", {
+        "no_id": F.col("transaction_id").isNull(),
+        "bad_time": bad_time,
+        "no_price": F.coalesce(F.col("price_usd"), mean).isNull(),
+    })
+    ticks = _rejects(envelopes, "tick", {
+        "wrong_version": ~F.col("schema_version").eqNullSafe("api_v1"),
+        "bad_time": bad_time,
+        "no_exchange": F.col("exchange").isNull(),
+        "no_price": F.col("parsed.last_price").isNull(),
+        "parse_error": F.col("parsed.parse_error").isNotNull(),
+    })
+    return trades.unionByName(ticks)
+
+
 def records_from_bodies(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """One ``record`` (a parsed JSON object) per JSON object body, and one
     per object element of a top-level array body; other bodies give none."""

@@ -17,7 +17,7 @@ from ..schemas import EXPORTED_TABLES
 
 def folder_stats(listing: DataFrame) -> DataFrame:
     """Per first-level folder of a listing (``path, size_bytes, ...``): its
-    data file count and bytes, and whether it is complete."""
+    data file count and bytes, those of all its files, and whether it is complete."""
     segments = F.split(F.col("path"), "/")
     folder = segments[0]
     data = (
@@ -32,6 +32,9 @@ def folder_stats(listing: DataFrame) -> DataFrame:
             F.count_if(data).alias("data_files"),
             F.coalesce(F.sum(F.when(data, F.col("size_bytes"))), F.lit(0)).cast("bigint").alias("data_bytes"),
             F.max(marker).alias("_has_marker"),
+            F.count(F.lit(1)).alias("files"),
+            F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+            F.max(F.size(segments) > 1).alias("is_folder"),
         )
         .withColumn("complete", (F.col("data_files") > 0) & F.col("_has_marker"))
         .drop("_has_marker")
@@ -67,3 +70,27 @@ def choose_snapshots(
         .where(F.col("_rn") == 1)
         .select("table_name", "folder", "run_stamp", "data_files", "data_bytes")
     )
+
+
+def expired_snapshots(listing: DataFrame, keep: int = 2, tables=EXPORTED_TABLES) -> DataFrame:
+    """Run folders with at least ``keep`` newer complete runs of their table,
+    and what deleting them frees.
+
+    The unsuffixed folder never expires, nor does an unfinished run that is
+    newer than the runs kept.  So readers choose the same folders before and
+    after the deletion, which is left to the storage's operator: delete each
+    folder's ``_SUCCESS`` first, so that it never looks complete half-way.
+    """
+    name = F.substring_index(F.col("folder"), "__", 1)
+    runs = (
+        folder_stats(listing)
+        .where(F.col("is_folder") & F.col("folder").contains("__") & name.isin(list(tables)))
+        .withColumn("table_name", name)
+        .withColumn("run_stamp", F.expr("substring(folder, length(table_name) + 3)"))
+    )
+    newer = Window.partitionBy("table_name").orderBy(F.col("run_stamp").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        runs.withColumn("newer", F.count_if("complete").over(newer))
+        .where(F.col("newer") >= keep)
+        .select("table_name", "folder", "run_stamp", "files", "bytes")
+    )

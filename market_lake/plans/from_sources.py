@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import bronze, dimension, feeds, gold, serving, silver
+from ..operators import bronze, dimension, feeds, gold, market, serving, silver
 from ..operators import snapshots as snapshot_ops
 from ..session import ensure_utc, new_run_dir
 from ..sources import snapshots
 from ..sources.landing import read_bronze
-from ..sources.tables import read_table, source_table
+from ..sources.tables import read_table, source_table, write_table
 from ..streaming.common import arrival_slices
 from . import dashboard, gold_job, ingest_job, refresh, silver_job
 
@@ -364,3 +364,61 @@ def exchange_spread_hourly(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_trades_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of repeated trade ids in silver."""
     return gold.duplicate_trades_daily(silver_transactions(spark, root))
+
+
+def clear_landing(spark: SparkSession, root: str) -> DataFrame:
+    """File landing into a fresh bronze table and list what must stay in
+    landing: every other file is safely in bronze and may be removed."""
+    path = new_run_dir(spark, "bronze")
+    files = _table(spark, root, "landing_files")
+    ingest_job.landing_to_bronze(spark, files, path)
+    return bronze.left_in_landing(files, read_bronze(spark, path, optional=False))
+
+
+def reparse_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Price ticks read anew from the stored raw responses, published as the
+    silver tick table of a fresh lake, beside the prices stored before."""
+    ticks = silver.reparse_ticks(_table(spark, root, "tick_envelopes"))
+    write_table(ticks.select(*silver.TICK_COLUMNS), new_run_dir(spark, "lake"), schemas.SILVER_TICKS)
+    return ticks
+
+
+def trades_against_market(spark: SparkSession, root: str) -> DataFrame:
+    """Silver trades beside the exchange price in force at their moment."""
+    return market.trades_against_market(silver_transactions(spark, root), silver_ticks(spark, root))
+
+
+def silver_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The records that silver drops, written to a quarantine table with
+    their reasons and read back."""
+    lake = new_run_dir(spark, "lake")
+    rejected = silver.rejected_records(_table(spark, root, "trade_records"), _table(spark, root, "tick_envelopes"))
+    write_table(rejected, lake, schemas.SILVER_REJECTS)
+    return read_table(spark, lake, schemas.SILVER_REJECTS)
+
+
+def report_tables(
+    spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END, exchanges=TABLE_EXCHANGES, n: int = 25
+) -> DataFrame:
+    """The report's sample tables: the last rows of each rollup and of the
+    recent ticks, within the period and exchanges chosen."""
+    def days(df):
+        return serving.filter_date_range(df, "day_ts", start, end)
+
+    return serving.sample_tables({
+        schemas.GOLD_HOURLY: trades_hourly(spark, root),
+        schemas.GOLD_DAILY: days(trades_daily(spark, root)),
+        schemas.GOLD_BY_COUNTRY_DAILY: days(trades_by_country_daily(spark, root)),
+        schemas.GOLD_PRICE_DAILY: prices_daily_in_range(spark, root, start, end, exchanges),
+        schemas.SILVER_TICKS: ticks_for_exchanges(spark, root, exchanges),
+    }, n)
+
+
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When each exchange feed was down, and when it recovered."""
+    return feeds.feed_outages(validate_feed(spark, root))
+
+
+def expire_snapshots(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Snapshot folders that newer runs have made superfluous."""
+    return snapshot_ops.expired_snapshots(_table(spark, root, "export_files"), keep)

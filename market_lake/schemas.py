@@ -54,6 +54,7 @@ LISTING_DDL = "path string, size_bytes bigint, modified_at timestamp"
 #: Names of the silver and gold tables.
 SILVER_TRANSACTIONS = "xlm_transactions"
 SILVER_TICKS = "xlm_price_ticks"
+SILVER_REJECTS = "xlm_rejects"
 GOLD_HOURLY = "xlm_hourly"
 GOLD_DAILY = "xlm_daily"
 GOLD_BY_COUNTRY_DAILY = "xlm_by_country_daily"
