@@ -107,12 +107,27 @@ def _bit(b: int) -> int:
     return (1 << b) - (1 << 64 if b == 63 else 0)
 
 
-def choose_probes(prints: DataFrame, distance: int) -> list[tuple[list[int], int]]:
-    """The partitions to probe and their thresholds, at the least estimated
-    number of probes and candidates over all fingerprints."""
+def bits_together(prints: DataFrame) -> np.ndarray:
+    """How often each two bits are set together, with the rows at [64, 64]."""
     together = np.zeros((65, 65))
     for i, j, n in prints.select("fingerprint").mapInArrow(_bit_sums, "i long, j long, n long").groupBy("i", "j").agg(F.sum("n")).collect():
         together[i, j] = together[j, i] = n  # 2,145 rows at any size
+    return together
+
+
+def sampled_bits_together(prints: DataFrame, size: int = 20_000) -> np.ndarray:
+    """The same, estimated from a sample and without Python on the executors."""
+    some = pa.array([r.fingerprint for r in prints.select("fingerprint").limit(size).collect()], pa.int64())
+    together = np.zeros((65, 65))
+    for batch in _bit_sums([pa.RecordBatch.from_arrays([some], ["fingerprint"])]):
+        i, j, n = (c.to_numpy() for c in batch.columns)
+        together[i, j] = together[j, i] = n
+    return together * (prints.count() / max(1, len(some)))
+
+
+def choose_probes(prints: DataFrame, distance: int, together: np.ndarray) -> list[tuple[list[int], int]]:
+    """The partitions to probe and their thresholds, at the least estimated
+    number of probes and candidates over all fingerprints."""
     rows = max(1.0, together[64, 64])
     splits = [correlated_groups(together, m) for m in PARTITION_COUNTS]
     parts = [g for groups in splits for g in groups]
@@ -138,15 +153,18 @@ def choose_probes(prints: DataFrame, distance: int) -> list[tuple[list[int], int
     return best[1]
 
 
-def similar_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
+def similar_pairs(prints: DataFrame, distance: int = 3, together: np.ndarray | None = None) -> DataFrame:
     """All pairs of different fingerprints with at most ``distance`` differing bits.
 
     ``prints`` has ``node`` and ``fingerprint``, each fingerprint once. A
     fingerprint has few neighbours within the distance, whatever the number
     of documents, so the pairs don't grow with the size of a group of copies.
+    ``together`` has the counts of ``bits_together``. They decide how pairs are
+    looked for, not which are found, so estimates do.
     """
+    together = bits_together(prints) if together is None else together
     probes, index = [], []
-    for part, (group, threshold) in enumerate(choose_probes(prints, distance)):
+    for part, (group, threshold) in enumerate(choose_probes(prints, distance, together)):
         key = _key(group)
         index.append(F.struct(F.lit(part).alias("part"), key.alias("key")))
         near = [key, *(key.bitwiseXOR(F.lit(_bit(b))) for b in group)] if threshold else [key]

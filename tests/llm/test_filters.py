@@ -27,6 +27,18 @@ def test_lines_of_a_site_go(spark):
     assert {r.doc_id: (r.text, r.gone) for r in got} == expected | {20: ("menu\nkept", 0), 21: ("menu", 0), 22: (None, 0), 23: ("", 2)}
 
 
+def test_rare_boilerplate_goes_and_copied_articles_stay(spark):
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    notice, article = "All rights reserved.", [prose(60) for _ in range(5)]
+    texts = [prose(60) for _ in range(380)] + [f"{prose(60)}\n{notice}" for _ in range(8)]
+    # Made-up near copies: each has a word of its own at the end.
+    texts += ["\n".join([*article, f"{prose(1)}"]) for _ in range(12)]
+    df = spark.createDataFrame([(i, t, "a.org") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(df).collect()}
+    assert got == {i: t.removesuffix(f"\n{notice}") for i, t in enumerate(texts)}
+
+
 def edits(item, text):
     """Fewest edits between an item and any part of a text."""
     row = [0] * (len(text) + 1)
