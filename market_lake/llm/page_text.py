@@ -1,5 +1,6 @@
 """Main text of web pages."""
 
+from collections import defaultdict
 from functools import cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -28,6 +29,16 @@ FRAME_WORDS = {
 #: The same, unless they stand inside an article.
 HEAD_WORDS = {"header", "masthead", "topbar"}
 ARTICLE_WORDS = {"article", "main"}
+#: Elements that may lack an end tag: those that end where one starts, unless
+#: they stand outside of one of the others.
+LISTS = {
+    "ul", "ol", "menu", "dl", "table", "td", "th", "article", "section", "main", "nav", "aside", "header", "footer", "form", "blockquote",
+    "details", "fieldset", "figure",
+}
+ENDED_BY = {
+    "li": ({"li"}, LISTS), "dt": ({"dt", "dd"}, LISTS), "dd": ({"dt", "dd"}, LISTS),
+    "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
+}
 
 
 class Block(NamedTuple):
@@ -44,6 +55,7 @@ class BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, bool, bool]] = []  # tag, in a frame, in an article
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in open
         self.parts: list[str] = []
         self.linked = self.unread = 0
         self.in_link = False
@@ -55,6 +67,19 @@ class BlockReader(HTMLParser):
             self.blocks.append(Block(text, self.linked, frame, article))
         self.parts, self.linked = [], 0
 
+    def close_from(self, place: int) -> None:
+        for tag, _, _ in self.open[place:]:
+            self.places[tag].pop()
+        del self.open[place:]
+
+    def end_items(self, tag: str) -> None:
+        """Close what ends where ``tag`` starts."""
+        items, outside = ENDED_BY[tag]
+        around = max((self.places[t][-1] for t in outside if self.places[t]), default=-1)
+        ended = [self.places[t][-1] for t in items if self.places[t] and self.places[t][-1] > around]
+        if ended:
+            self.close_from(min(ended))
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.parts.append(" ")
@@ -66,6 +91,8 @@ class BlockReader(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
+        if tag in ENDED_BY:
+            self.end_items(tag)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag in INLINE and not names or tag == "p" and not names:
             return
@@ -75,6 +102,7 @@ class BlockReader(HTMLParser):
         frame = frame or tag in FRAME_TAGS or outside or tag not in ("html", "body", "article", "main") and bool(words & FRAME_WORDS)
         if tag in INLINE and frame != (self.open[-1][1] if self.open else False):
             self.end_block()
+        self.places[tag].append(len(self.open))
         self.open.append((tag, frame, article or tag in ARTICLE_WORDS or "article" in words))
 
     def handle_startendtag(self, tag, attrs):
@@ -90,12 +118,11 @@ class BlockReader(HTMLParser):
             return
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[i][0] == tag:
-                if self.open[i][1] != (self.open[i - 1][1] if i else False):
-                    self.end_block()
-                del self.open[i:]
-                break
+        if self.places[tag]:
+            i = self.places[tag][-1]
+            if self.open[i][1] != (self.open[i - 1][1] if i else False):
+                self.end_block()
+            self.close_from(i)
 
     def handle_data(self, data):
         if not self.unread:

@@ -105,3 +105,18 @@ def test_main_text_of_a_page(spark):
     got = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     texts = [expected, expected, "", "", "a<<", "deep"]
     assert [(r.text, r.n_chars) for r in got] == [(t, len(t)) for t in texts]
+
+
+def test_items_without_end_tags_close_with_their_list():
+    story = "This is the story that people came to read, and it goes on for a while."
+    for items in ("<li><a href=a>Home</a>" * 300, "<li><div>Home" * 300):
+        assert page_text.main_text(f"<nav><ul>{items}</ul></nav><article><p>{story}</p></article>") == story
+    rows = "<tr><td>a<td>b" * 300
+    assert page_text.main_text(f"<aside><table>{rows}</table></aside><article><p>{story}</p></article>") == story
+
+
+def test_an_item_ends_where_the_next_one_starts():
+    reader = page_text.BlockReader()
+    reader.feed("<ul><li class=menu>a<ul><li>b<li>c</ul>d<li>e</ul><dl><dt class=ad>f<dd>g</dl><table><tr class=ad><td>h<tr><td class=ad>i<td>j</table>")
+    reader.close()
+    assert [(b.text, b.frame) for b in reader.blocks] == [(t, t in "abcdfhi") for t in "abcdefghij"]
