@@ -160,33 +160,48 @@ def feed_summary(validated: DataFrame, by=None) -> DataFrame:
 
 
 def _runs(polls: DataFrame, *keys: str) -> DataFrame:
-    """Merge neighbouring polls (or runs of them) with the same outcome."""
+    """Merge neighbouring polls (or runs of them) with the same outcome, where
+    ``joins`` says that nothing is missing between one and the one before."""
     w = Window.partitionBy(*keys).orderBy("started_at")
-    turn = F.when(F.lag("failed").over(w) == F.col("failed"), 0).otherwise(1)
+    turn = F.when(F.col("joins") & (F.lag("failed").over(w) == F.col("failed")), 0).otherwise(1)
     numbered = polls.withColumn("turn", turn).withColumn("run", F.sum("turn").over(w))
     return numbered.groupBy(*keys, "run").agg(
         F.first("failed").alias("failed"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("polls").alias("polls"),
+        F.max("next_at").alias("next_at"),
     ).drop("run")
 
 
+def day_runs(polls: DataFrame) -> DataFrame:
+    """Runs of polls within each day, with the start of the day's next run.
+    Only a day's first run (``joins``) and its last one (no ``next_at``) can
+    go on in another day."""
+    runs = _runs(polls.withColumns({"joins": F.lit(True), "next_at": F.lit(None).cast("timestamp")}), "exchange", "day")
+    w = Window.partitionBy("exchange", "day").orderBy("started_at")
+    return runs.withColumns({"joins": F.row_number().over(w) == 1, "next_at": F.lead("started_at").over(w)})
+
+
 def feed_outages(validated: DataFrame) -> DataFrame:
     """Unbroken runs of failed polls per exchange, with the first poll that
     passed afterwards (null while the feed is down).
 
     Responses of one exchange at one time are one poll, which fails when none
-    of them passed. Runs are found per day first and then merged across days,
-    so a busy exchange never puts all its polls into one task.
+    of them passed. Runs are found per day, and only each day's first and last
+    are merged across days, so a busy or flapping exchange never puts all its
+    polls or runs into one task.
     """
     polls = validated.groupBy("exchange", F.col("event_ts").alias("started_at")).agg((~F.bool_or("passed")).alias("failed"))
     polls = polls.select("exchange", F.to_date("started_at").alias("day"), "started_at", F.col("started_at").alias("ended_at"),
                          "failed", F.lit(1).cast("bigint").alias("polls"))
-    runs = _runs(_runs(polls, "exchange", "day"), "exchange")
+    runs = day_runs(polls)
+    inside = ~F.col("joins") & F.col("next_at").isNotNull()
     after = F.lead("started_at").over(Window.partitionBy("exchange").orderBy("started_at"))
-    return runs.withColumn("recovered_at", after).where("failed").select(
-        "exchange", "started_at", F.col("ended_at").alias("last_failed_at"), "recovered_at", F.col("polls").alias("failed_polls")
+    merged = _runs(runs.where(~inside), "exchange").withColumn("next_at", F.coalesce("next_at", after))
+    runs = merged.unionByName(runs.where(inside).drop("day", "joins"))
+    return runs.where("failed").select(
+        "exchange", "started_at", F.col("ended_at").alias("last_failed_at"), F.col("next_at").alias("recovered_at"), F.col("polls").alias("failed_polls")
     )
 
 

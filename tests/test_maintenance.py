@@ -89,6 +89,22 @@ def test_outages_join_over_midnight_and_end_at_recovery(spark):
     assert got == {("a", at(day - 1), at(3 * day), at(3 * day + 1), 3), (None, at(5), at(5), None, 1)}
 
 
+def test_flapping_feed_merges_two_runs_a_day(spark):
+    day = 24 * 60
+    polls = [(d * day + m, m % 3 == 1) for d in range(4) for m in range(30)]
+    polls += [(4 * day + m, False) for m in range(5)]
+    rows = spark.createDataFrame([("a", at(m), ok) for m, ok in polls], "exchange string, event_ts timestamp, passed boolean")
+    want = []
+    for i, (m, ok) in enumerate(polls):
+        if not ok and (i == 0 or polls[i - 1][1]):
+            end = next((j for j in range(i, len(polls)) if polls[j][1]), len(polls))
+            want.append(("a", at(m), at(polls[end - 1][0]), at(polls[end][0]) if end < len(polls) else None, end - i))
+    assert sorted(map(tuple, feeds.feed_outages(rows).collect())) == want
+    single = rows.selectExpr("exchange", "to_date(event_ts) day", "event_ts started_at", "event_ts ended_at", "not passed failed", "1L polls")
+    runs = feeds.day_runs(single)
+    assert (runs.count(), runs.where("joins or next_at is null").count()) == (4 * 21 + 1, 4 * 2 + 1)
+
+
 def test_outages_hold_every_failed_poll_once(spark, root):
     polls = {}
     for r in q.validate_feed(spark, root).collect():
