@@ -35,16 +35,18 @@ def fingerprint(text: str | None, width: int) -> int:
     return int(np.packbits(ones * 2 > total).view("<i8")[0])
 
 
-def fingerprints(df: DataFrame, width: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every row."""
-    rows = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text_"))
+def fingerprints(df: DataFrame, width: int = 3, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every row, and
+    ``row`` between them when ``row_col`` names a row key."""
+    keys = {"doc_id": id_col} | ({"row": row_col} if row_col else {})
+    rows = df.select(*(F.col(c).cast("long").alias(k) for k, c in keys.items()), F.col(text_col).cast("string").alias("text_"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t.as_py(), width) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            prints = [fingerprint(t.as_py(), width) for t in batch.column(len(keys))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(prints, pa.int64())], [*keys, "fingerprint"])
 
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in [*keys, "fingerprint"]))
 
 
 def _bit_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +194,16 @@ def group_documents(df: DataFrame, width: int = 3, distance: int = 3, id_col: st
 
 
 def drop_near_duplicates(df: DataFrame, width: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``df`` with the smallest number of their group."""
-    groups = group_documents(df, width, distance, id_col, text_col)
-    copy = unused(df, "copy_id")
-    # The copies grow with the corpus, so they are never broadcast.
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(copy)).hint("merge")
-    return df.join(others, F.col(id_col).cast("long") == F.col(copy), "left_anti")
+    """One row of each group, that with the smallest number.
+
+    Nulls come last, and of rows with the same number one stays.
+    """
+    row = unused(df, "row_key")
+    numbered = settled(df.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    docs = settled(fingerprints(numbered, width, id_col, text_col, row), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    prints = settled(docs.groupBy("fingerprint").agg(F.min("row").alias("node"), first), "distinct-fingerprints")
+    roots = component_roots(similar_pairs(prints, distance))
+    groups = prints.join(roots, "node", "left").groupBy(F.coalesce("root", "node").alias("group")).agg(F.min("first").alias("first"))
+    # The rows that stay grow with the corpus, so they are never broadcast.
+    return numbered.join(groups.select(F.col("first.row").alias(row)).hint("merge"), row, "left_semi").drop(row)

@@ -63,6 +63,12 @@ def test_simhash_groups_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(reachable(prints, linked).values())
 
 
+def test_one_copy_stays_whatever_its_number(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "other words than these"), (None, "e f g h"), (None, "e f g h"), (None, "i j k l"), (7, "i j k l")]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[6]], key=str)
+
+
 def test_thresholds_cover_the_distance():
     cost, chosen = simhash_dedup.allocate([[5.0, 9.0], [1.0, 2.0], [4.0, 30.0]], 3)
     assert (cost, chosen) == (11.0, [0, 1, 0])
