@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,10 +19,6 @@ SAMPLE = 20_000
 SUBSPACES, CODES = 8, 256
 #: Vectors, and probes, that are compared at a time.
 BLOCK = 8192
-#: A near copy's difference has no reason to point from one cell's centre to
-#: another's. How far it reaches that way is normal, and this many standard
-#: deviations are probed.
-SIGMAS = 3.0
 
 
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -67,12 +64,11 @@ class Quantiser:
         """Which cells may hold a vector within ``reach`` of each row.
 
         A vector of cell j is nearer to j's centre than to that of x's own
-        cell i. Near x, it can only be so if x lies not much farther than its
-        reach in that direction beyond the plane between the two centres.
+        cell i. Near x, it can only be so if x lies no farther than its reach
+        from the plane between the two centres.
         """
         far = (self.centres**2).sum(1) - 2 * x @ self.centres.T
         apart = np.sqrt(np.maximum(0, ((self.centres[:, None] - self.centres) ** 2).sum(2)))
-        reach *= min(1.0, SIGMAS / math.sqrt(x.shape[1]))
         return far - far.min(1)[:, None] <= 2 * reach * apart[far.argmin(1)] + 1e-9
 
     def distances(self, x: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
@@ -105,8 +101,8 @@ def compare(block: pd.DataFrame, quantiser: Quantiser, least: float) -> pd.DataF
     if len(members) and len(probes):
         y, x = _unit(members["v"], width), _unit(probes["v"], width)
         codes = np.frombuffer(b"".join(members["codes"]), np.uint8).reshape(len(members), -1)
-        node, copies, size, cell = (members[c].to_numpy(np.int64) for c in ("node", "copies", "size", "cell"))
-        own, length, error = probes["node"].to_numpy(), probes["size"].to_numpy(), members["error"].to_numpy()
+        node, copies, cell = (members[c].to_numpy(np.int64) for c in ("node", "copies", "cell"))
+        own, error = probes["node"].to_numpy(), members["error"].to_numpy()
         root, reach = np.arange(len(members)), math.sqrt(2 - 2 * least)
         probed = quantiser.probes(x, reach)
         for c in np.unique(cell):
@@ -117,7 +113,7 @@ def compare(block: pd.DataFrame, quantiser: Quantiser, least: float) -> pd.DataF
                 linked = x[some] @ y[columns].T >= least
                 for i, row in zip(some[linked.any(1)], linked[linked.any(1)]):
                     found = columns[row]
-                    found = found[(node[found] != own[i]) & (size[found] == length[i])]
+                    found = found[node[found] != own[i]]
                     if len(found):
                         counts[i] += copies[found].sum()
                         first, *others = np.unique(root[found])
@@ -131,29 +127,11 @@ def compare(block: pd.DataFrame, quantiser: Quantiser, least: float) -> pd.DataF
     return pd.DataFrame({"a": [p[0] for p in pairs], "b": [p[1] for p in pairs], "links": links}, dtype="int64")
 
 
-def group_vectors(df: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """Link vectors whose cosine is at least ``least`` and group them.
-
-    One row per input row: ``vec_id``, ``n_links`` (other vectors linked
-    directly), ``component_id`` (the smallest number reachable through links,
-    itself included) and ``kept`` (whether that is its own). Null, empty and
-    zero vectors, those with null or non-finite components, and vectors of
-    different lengths link with nothing.
-
-    Equal vectors are searched once. All cells that may hold a linked vector
-    are probed, codes are skipped only when their distance bound rules a link
-    out, and every link is confirmed by its exact cosine.
-    """
-    v = F.col(vector_col).cast("array<double>")
-    sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = df.select(F.col(id_col).cast("long").alias("vec_id"), F.when(sound, v).alias("v"))
-    nodes = settled(rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    count, width = nodes.agg(F.count("*"), F.max(F.size("v"))).first()
-    if not count:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+def _links(nodes: DataFrame, count: int, width: int, least: float) -> DataFrame:
+    """Links between ``count`` different vectors of one length, as ``compare`` gives them."""
     sample = _unit([r.v for r in nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("v").collect()], width)
     quantiser = Quantiser.fit(sample, max(1, min(math.isqrt(count), len(sample) // 20)))
-    shared = df.sparkSession.sparkContext.broadcast(quantiser)
+    shared = nodes.sparkSession.sparkContext.broadcast(quantiser)
 
     shards = -(-count // BLOCK)
 
@@ -184,9 +162,32 @@ def group_vectors(df: DataFrame, least: float = 0.9, id_col: str = "vec_id", vec
     others = F.sequence(F.lit(0), F.when(member, F.col("ps")).otherwise(F.col("ms")) - 1)
     dealt = placed.join(sizes, "shard").where("ms > 0 and ps > 0").withColumns({"own": own, "other": F.explode(others)})
     m, p = (F.when(member == side, F.col("own")).otherwise(F.col("other")) for side in (True, False))
-    blocks = dealt.select("shard", m.alias("m"), p.alias("p"), "node", "copies", F.size("v").alias("size"), "v", "cell", "codes", "error")
+    blocks = dealt.select("shard", m.alias("m"), p.alias("p"), "node", "copies", "v", "cell", "codes", "error")
     found = blocks.groupBy("shard", "m", "p").applyInPandas(lambda block: compare(block, shared.value, least), "a long, b long, links long")
-    found = settled(found, "vector-links")
+    return settled(found, "vector-links")
+
+
+def group_vectors(df: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """Link vectors whose cosine is at least ``least`` and group them.
+
+    One row per input row: ``vec_id``, ``n_links`` (other vectors linked
+    directly), ``component_id`` (the smallest number reachable through links,
+    itself included) and ``kept`` (whether that is its own). Null, empty and
+    zero vectors, those with null or non-finite components, and vectors of
+    different lengths link with nothing.
+
+    Equal vectors are searched once, and each length on its own. All cells that may hold a linked vector
+    are probed, codes are skipped only when their distance bound rules a link
+    out, and every link is confirmed by its exact cosine.
+    """
+    v = F.col(vector_col).cast("array<double>")
+    sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
+    rows = df.select(F.col(id_col).cast("long").alias("vec_id"), F.when(sound, v).alias("v"))
+    nodes = settled(rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    # A vector that is alone in its length has nothing to link with.
+    lengths = nodes.groupBy(F.size("v").alias("width")).count().where("count > 1").orderBy("width").collect()
+    found = [_links(nodes.where(F.size("v") == width), count, width, least) for width, count in lengths]
+    found = reduce(DataFrame.unionByName, found, df.sparkSession.createDataFrame([], "a long, b long, links long"))
 
     links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
     roots = component_roots(found.select("a", "b"))

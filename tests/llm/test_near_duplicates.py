@@ -92,5 +92,15 @@ def test_vector_links_match_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(len(vectors), len(rows)))
 
 
+def test_no_link_is_lost_in_few_directions_or_beside_a_long_vector(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(1500, 5)) @ rng.normal(size=(5, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1500, rng.normal(size=4096).tolist())]
+    rows += [(1501 + i, [1.0, i / 10]) for i in range(3)]
+    got = {r.vec_id: r.n_links for r in vector_dedup.group_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    assert got == dict(enumerate(((x @ x.T >= 0.9).sum(1) - 1).tolist() + [0, 2, 2, 2]))
+
+
 def test_no_vectors(spark):
     assert vector_dedup.group_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
