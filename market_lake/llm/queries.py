@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from ..sources.tables import source_table
-from . import bpe_codec, decontamination, line_dedup, page_text, quality, simhash_dedup, token_counts, token_store, url_rules, vector_dedup
+from . import bpe_codec, decontamination, line_dedup, page_text, quality, simhash_dedup, token_alignment, token_counts, token_store, url_rules, vector_dedup
+from .storage import settled
 
 
 def tokenizer_file(name: str) -> str:
@@ -40,6 +41,18 @@ def token_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(source_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    alignment = token_alignment.TokenAlignment(tokenizer_file("byte_bpe_50k.json"), model)
+    aligned = alignment.align_documents(source_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.encode("groups", "UTF-8"), 256)).otherwise("")
+    aligned = settled(aligned.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256")), "aligned-tokens")
+    scored = alignment.score_links(aligned, alignment.count_links(aligned))
+    # Each group ends with one link.
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     groups = simhash_dedup.group_documents(source_table(spark, folder, "documents"))
