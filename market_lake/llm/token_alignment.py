@@ -104,12 +104,12 @@ class Aligner:
         #: Each id as text, followed by what separates it from the next one.
         self.width = max(len(self.a_bytes), len(self.b_bytes))
         self.written = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.width)], object)
-        self.known, self.words = Recent(REMEMBERED), Recent(REMEMBERED)
+        self.known = Recent(REMEMBERED)
+        self.words = Recent(REMEMBERED, lambda word: [t.id for t in self.a.model.tokenize(spelled(word))])
 
     def _encode_a(self, pieces: list[str]) -> list[list[int]]:
         words = [None if max(p) >= FIRST_MARK or CONTROLS.search(p) else WORDS.findall(p) for p in pieces]
-        for word in self.words.unknown(chain.from_iterable(filter(None, words))):
-            self.words[word] = [t.id for t in self.a.model.tokenize(spelled(word))]
+        self.words.tidy()
         ids = self.words.__getitem__
         return [
             self.a.encode(p, add_special_tokens=False).ids if w is None else ids(w[0]) if len(w) == 1 else [*chain.from_iterable(map(ids, w))]

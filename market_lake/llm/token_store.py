@@ -8,10 +8,12 @@ of its sections too, from the coder states saved at its start.
 """
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .bpe_codec import PieceEncoder, slices
+from .bpe_codec import FIRST_MARK, SPACE
+from .recent import Recent
 from .storage import settled
+from .vocabulary import spelled
 
 #: Frequencies add up to 2 ** SCALE.
 SCALE = 20
@@ -34,22 +38,43 @@ LANES, SECTION = 2048, 128
 PLACE = "shard int, block int, first_id long, n_ids long, doc_ids array<long>, lengths array<long>"
 
 
-class LibraryEncoder(PieceEncoder):
-    """Encodes new pieces with the tokenizers library."""
+#: Characters below FIRST_MARK that are letters, numbers and white space for the tokenizer.
+LETTERS, NUMBERS = (re.escape("".join(c for c in map(chr, range(ord(FIRST_MARK))) if category(c)[0] == kind)) for kind in "LN")
+SPACES = "\t-\r \x85\xa0"
+#: The words of a lower-cased text without other characters.
+TEXT_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
+BEYOND = re.compile(f"[{FIRST_MARK}-\U0010ffff]")
+#: Words that a worker remembers, in each of two generations.
+REMEMBERED = 100_000
+
+
+class LibraryEncoder:
+    """Encodes texts with the tokenizers library, each distinct word once.
+
+    Works for vocabularies that lower-case texts and drop white space. Texts
+    with special tokens, or with characters that may change in other ways, go
+    to the library piece by piece, a piece being what white space separates.
+    """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def _learn(self, pieces) -> None:
-        pieces = list(pieces)
-        for at in range(0, len(pieces), 10_000):
-            some = pieces[at : at + 10_000]
-            for piece, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(e.ids, "<u4").tobytes()
+        self.merge = self.tokenizer.model.tokenize
+        self.words = Recent(REMEMBERED, lambda word: np.array([t.id for t in self.merge(spelled(word))], "<u4").tobytes())
+        self.pieces = Recent(REMEMBERED, lambda piece: np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes())
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers."""
+        if not text:
+            return b""
+        self.words.tidy()
+        self.pieces.tidy()
+        lower = text.lower()
+        if "<|" in text or not lower.isascii() and BEYOND.search(lower):
+            return b"".join(map(self.pieces.__getitem__, filter(None, SPACE.split(text))))
+        return b"".join(map(self.words.__getitem__, TEXT_WORDS.findall(lower)))
 
 
 @lru_cache(maxsize=1)
@@ -162,16 +187,15 @@ def write_tokens(df: DataFrame, path: str, tokenizer_json: str, end_id: int = 2,
         encoder, shard, block, first = library_encoder(file.value), 0, 0, 0
         docs, held, size = [], [], 0
         for batch in batches:
-            for start, texts in slices(batch.column(2)):
-                for i, ids in enumerate(encoder.encode(texts), start):
-                    shard = batch.column(0)[i].as_py()
-                    docs.append(batch.column(1)[i].as_py())
-                    held.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= BLOCK_IDS:
-                        yield _raw_block(shard, block, first, docs, held)
-                        block, first = block + 1, first + size
-                        docs, held, size = [], [], 0
+            for shard, doc, text in zip(*batch.columns):
+                shard, ids = shard.as_py(), encoder.encode(text.as_py())
+                docs.append(doc.as_py())
+                held.append(ids + end)
+                size += len(ids) // 4 + 1
+                if size >= BLOCK_IDS:
+                    yield _raw_block(shard, block, first, docs, held)
+                    block, first = block + 1, first + size
+                    docs, held, size = [], [], 0
         if held:
             yield _raw_block(shard, block, first, docs, held)
 
