@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from .components import component_roots
 from .storage import settled
 
-#: Vectors that the quantisers are fitted on; every vector is indexed.
-SAMPLE = 20_000
+#: Vectors, and numbers in them, that the quantisers are fitted on; every vector is indexed.
+SAMPLE, SAMPLE_NUMBERS = 20_000, 5_000_000
+#: The share of the sample that is compared with all vectors, to measure how
+#: far a search must reach, and the links this must find to be relied on.
+TESTED, LEAST_LINKS = 0.05, 100
+#: How much farther than any tested link needed a search reaches.
+MARGIN = 2.0
 SUBSPACES, CODES = 8, 256
 #: Vectors, and probes, that are compared at a time.
 BLOCK = 8192
@@ -36,16 +41,29 @@ def k_means(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def _side_by_side(centres: np.ndarray) -> np.ndarray:
+    """An order of centres that keeps neighbours together: halves, split across
+    the direction of most spread, each ordered in the same way."""
+    if len(centres) < 3:
+        return np.arange(len(centres))
+    apart = centres - centres.mean(0)
+    order = (apart @ apart[(apart**2).sum(1).argmax()]).argsort(kind="stable")
+    return np.concatenate([half[_side_by_side(centres[half])] for half in np.array_split(order, 2)])
+
+
 @dataclass
 class Quantiser:
     """Coarse cells, and codes for what remains of a vector in its cell."""
 
     centres: np.ndarray
     books: list[np.ndarray]
+    #: Which part of the exact reach is searched.
+    share: float = 1.0
 
     @staticmethod
     def fit(x: np.ndarray, cells: int) -> "Quantiser":
         centres = k_means(x, cells)
+        centres = centres[_side_by_side(centres)]
         rest = x - centres[nearest(x, centres)]
         return Quantiser(centres, [k_means(part, CODES) for part in np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)])
 
@@ -60,16 +78,21 @@ class Quantiser:
         error = sum(((p - b[codes[:, m]]) ** 2).sum(1) for m, (p, b) in enumerate(zip(rest, self.books)))
         return cells, codes, np.sqrt(error)
 
-    def probes(self, x: np.ndarray, reach: float) -> np.ndarray:
-        """Which cells may hold a vector within ``reach`` of each row.
+    def needs(self, x: np.ndarray, reach: float) -> np.ndarray:
+        """The share of ``reach`` at which a search from each row comes to each cell.
 
         A vector of cell j is nearer to j's centre than to that of x's own
-        cell i. Near x, it can only be so if x lies no farther than its reach
-        from the plane between the two centres.
+        cell i. Within ``reach`` of x, it can only be so if x lies no farther
+        than that from the plane between the two centres. So no link needs
+        more than 1.
         """
         far = (self.centres**2).sum(1) - 2 * x @ self.centres.T
         apart = np.sqrt(np.maximum(0, ((self.centres[:, None] - self.centres) ** 2).sum(2)))
-        return far - far.min(1)[:, None] <= 2 * reach * apart[far.argmin(1)] + 1e-9
+        return (far - far.min(1)[:, None] - 1e-9) / (2 * reach * apart[far.argmin(1)] + 1e-300)
+
+    def probes(self, x: np.ndarray, reach: float) -> np.ndarray:
+        """Which cells are searched for vectors within ``reach`` of each row."""
+        return self.needs(x, reach) <= self.share
 
     def distances(self, x: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
         """Distances from vectors to coded members of a cell, by table lookup."""
@@ -127,13 +150,43 @@ def compare(block: pd.DataFrame, quantiser: Quantiser, least: float) -> pd.DataF
     return pd.DataFrame({"a": [p[0] for p in pairs], "b": [p[1] for p in pairs], "links": links}, dtype="int64")
 
 
-def _links(nodes: DataFrame, count: int, width: int, least: float) -> DataFrame:
+def _measured_share(nodes: DataFrame, quantiser: Quantiser, tested: np.ndarray, least: float) -> float:
+    """The part of the exact reach that finds all links of ``tested`` vectors,
+    with a margin; all of it if they have too few links to tell."""
+    shared, reach = nodes.sparkSession.sparkContext.broadcast((quantiser, tested)), math.sqrt(2 - 2 * least)
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantiser, tested = shared.value
+        needs = quantiser.needs(tested, reach)
+        count, most = 0, 0.0
+        for batch in batches:
+            for part in (batch.slice(i, BLOCK) for i in range(0, batch.num_rows, BLOCK)):
+                x = _unit(part.column(0).to_pylist(), tested.shape[1])
+                cosine = x @ tested.T
+                i, j = np.nonzero((cosine >= least) & (cosine < 1 - 1e-12))
+                count += len(i)
+                most = max(most, needs[j, nearest(x, quantiser.centres)[i]].max(initial=0))
+        yield pa.RecordBatch.from_arrays([pa.array([count]), pa.array([float(most)])], ["count", "most"])
+
+    found = nodes.select("v").mapInArrow(compare_all, "count long, most double").agg(F.sum("count").alias("count"), F.max("most").alias("most")).first()
+    return min(1.0, found.most * MARGIN) if (found["count"] or 0) >= LEAST_LINKS else 1.0
+
+
+def _links(nodes: DataFrame, count: int, width: int, least: float, exact: bool) -> DataFrame:
     """Links between ``count`` different vectors of one length, as ``compare`` gives them."""
-    sample = _unit([r.v for r in nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("v").collect()], width)
-    quantiser = Quantiser.fit(sample, max(1, min(math.isqrt(count), len(sample) // 20)))
+    rows = nodes.orderBy(F.xxhash64("node"), "node").limit(min(SAMPLE, SAMPLE_NUMBERS // width + 1)).select("v").collect()
+    sample = _unit([r.v for r in rows], width)
+    tested, fitted = np.split(sample, [int(len(sample) * TESTED)])
+    quantiser = Quantiser.fit(fitted, max(1, min(math.isqrt(count), len(fitted) // 20)))
+    if not exact:
+        quantiser.share = _measured_share(nodes, quantiser, tested, least)
     shared = nodes.sparkSession.sparkContext.broadcast(quantiser)
 
-    shards = -(-count // BLOCK)
+    # Neighbouring cells share a shard, so that most of what a vector probes lies in few of them.
+    cells = len(quantiser.centres)
+    shards = min(-(-count // BLOCK), cells)
+    shard_of = np.arange(cells) * shards // cells
+    starts = np.searchsorted(shard_of, np.arange(shards))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,13 +194,13 @@ def _links(nodes: DataFrame, count: int, width: int, least: float) -> DataFrame:
                 x = _unit(part.column("v").to_pylist(), width)
                 cells, codes, errors = shared.value.index(x)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(cells % shards, pa.int32()), pa.array(cells, pa.int32()), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors)],
+                    [*part.columns, pa.array(shard_of[cells], pa.int32()), pa.array(cells, pa.int32()), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors)],
                     [*part.schema.names, "shard", "cell", "codes", "error"],
                 )
                 # A vector goes once to each shard that holds a cell it probes.
-                probed = shared.value.probes(x, math.sqrt(2 - 2 * least))
-                for shard in range(min(shards, probed.shape[1])):
-                    rows_ = part.take(pa.array(np.flatnonzero(probed[:, shard::shards].any(1))))
+                probed = np.logical_or.reduceat(shared.value.probes(x, math.sqrt(2 - 2 * least)), starts, axis=1)
+                for shard in np.flatnonzero(probed.any(0)).tolist():
+                    rows_ = part.take(pa.array(np.flatnonzero(probed[:, shard])))
                     n = rows_.num_rows
                     yield pa.RecordBatch.from_arrays(
                         [*rows_.columns, pa.array([shard] * n, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.float64())],
@@ -167,7 +220,7 @@ def _links(nodes: DataFrame, count: int, width: int, least: float) -> DataFrame:
     return settled(found, "vector-links")
 
 
-def group_vectors(df: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def group_vectors(df: DataFrame, least: float = 0.9, exact: bool = False, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Link vectors whose cosine is at least ``least`` and group them.
 
     One row per input row: ``vec_id``, ``n_links`` (other vectors linked
@@ -176,9 +229,14 @@ def group_vectors(df: DataFrame, least: float = 0.9, id_col: str = "vec_id", vec
     zero vectors, those with null or non-finite components, and vectors of
     different lengths link with nothing.
 
-    Equal vectors are searched once, and each length on its own. All cells that may hold a linked vector
-    are probed, codes are skipped only when their distance bound rules a link
-    out, and every link is confirmed by its exact cosine.
+    Equal vectors are searched once, and each length on its own. How many
+    cells a vector probes is measured: some vectors are compared with all, and
+    the search reaches somewhat farther than any of their links needs. With
+    ``exact``, or where they have too few links to tell, it reaches every cell
+    that may hold a link, which on spread-out vectors can be nearly all.
+    Codes are skipped only when their distance bound rules a link out, and
+    every link is confirmed by its exact cosine. Rows that share a number but
+    not a vector share their links, too.
     """
     v = F.col(vector_col).cast("array<double>")
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
@@ -186,7 +244,7 @@ def group_vectors(df: DataFrame, least: float = 0.9, id_col: str = "vec_id", vec
     nodes = settled(rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     # A vector that is alone in its length has nothing to link with.
     lengths = nodes.groupBy(F.size("v").alias("width")).count().where("count > 1").orderBy("width").collect()
-    found = [_links(nodes.where(F.size("v") == width), count, width, least) for width, count in lengths]
+    found = [_links(nodes.where(F.size("v") == width), count, width, least, exact) for width, count in lengths]
     found = reduce(DataFrame.unionByName, found, df.sparkSession.createDataFrame([], "a long, b long, links long"))
 
     links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
