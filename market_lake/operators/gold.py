@@ -92,6 +92,79 @@ def trades_by_country_daily(tx: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def trade_sums(tx: DataFrame) -> DataFrame:
+    """What the trades of each hour and trader add up to.
+
+    Sums of any parts of the trades can be merged, and every trade table
+    follows from them (``trades_from_sums``). ``priced`` counts the trades that
+    have a price, so a mean for the others can be filled in later. Trades
+    without a time only count towards that mean.
+    """
+    hour = bucket(F.col("event_ts"), "hour")
+    return tx.groupBy(hour.alias("hour_ts"), F.when(hour.isNotNull(), F.col("user_id")).alias("user_id")).agg(
+        F.sum("price_usd").alias("price_sum"),
+        F.count("price_usd").alias("priced"),
+        F.sum("volume_xlm").alias("volume"),
+        F.sum("notional_usd").alias("notional"),
+        F.count(F.lit(1)).alias("trades"),
+    )
+
+
+def merge_trade_sums(sums: DataFrame) -> DataFrame:
+    """Sums of several parts of the trades as one."""
+    return sums.groupBy("hour_ts", "user_id").agg(*[F.sum(c).alias(c) for c in ("price_sum", "priced", "volume", "notional", "trades")])
+
+
+def trades_from_sums(sums: DataFrame, grain: str, users: DataFrame | None = None) -> DataFrame:
+    """Trade measures per UTC hour or day, and per country when ``users`` is given.
+
+    A trade without a price counts with the mean of all prices. A heavy trader
+    brings one row per bucket to the join with the users, however many trades
+    there are.
+    """
+    name = _bucket_name(grain)
+    mean = sums.select(F.try_divide(F.sum("price_sum"), F.sum("priced"))).scalar()
+    timed = sums.where(F.col("hour_ts").isNotNull() & mean.isNotNull()).withColumn("hour_ts", bucket(F.col("hour_ts"), grain))
+    keys = [F.col("hour_ts").alias(name)]
+    if users is not None:
+        timed = enrich_with_users(merge_trade_sums(timed), users)
+        keys.append(F.col("country_code"))
+    prices = F.coalesce(F.sum("price_sum"), F.lit(0.0)) + F.coalesce(mean, F.lit(0.0)) * F.sum(F.col("trades") - F.col("priced"))
+    return timed.groupBy(*keys).agg(
+        F.try_divide(prices, F.sum("trades")).alias("avg_price_usd"),
+        F.sum("volume").alias("total_volume_xlm"),
+        F.sum("notional").alias("total_notional_usd"),
+        F.sum("trades").alias("tx_count"),
+    )
+
+
+def tick_sums(ticks: DataFrame) -> DataFrame:
+    """What the ticks of each hour, exchange and quote currency add up to."""
+    return ticks.groupBy(bucket(F.col("event_ts"), "hour").alias("hour_ts"), "exchange", "quote_symbol").agg(
+        F.sum("last_price").alias("price_sum"), F.min("last_price").alias("min_price"), F.max("last_price").alias("max_price"), F.count(F.lit(1)).alias("ticks")
+    )
+
+
+def merge_tick_sums(sums: DataFrame, grain: str = "hour") -> DataFrame:
+    """Sums of several parts of the ticks as one, per UTC hour or day."""
+    return sums.groupBy(bucket(F.col("hour_ts"), grain).alias("hour_ts"), "exchange", "quote_symbol").agg(
+        F.sum("price_sum").alias("price_sum"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"), F.sum("ticks").alias("ticks")
+    )
+
+
+def prices_from_sums(sums: DataFrame, grain: str) -> DataFrame:
+    """Tick measures per UTC hour or day, exchange and quote currency."""
+    return merge_tick_sums(sums, grain).select(
+        F.col("hour_ts").alias(_bucket_name(grain)),
+        "exchange",
+        "quote_symbol",
+        (F.col("price_sum") / F.col("ticks")).alias("avg_price"),
+        "min_price",
+        "max_price",
+        F.col("ticks").alias("tick_count"),
+    )
+
+
 def prices_hourly_by_exchange(ticks: DataFrame, extra_keys=()) -> DataFrame:
     """Tick measures per UTC hour, exchange and quote currency.  USD and USDT
     stay apart; ``extra_keys`` (such as ``asset_symbol``) serve multi-asset data."""

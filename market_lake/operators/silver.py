@@ -172,9 +172,11 @@ def rejected_records(transactions: DataFrame, envelopes: DataFrame) -> DataFrame
 def records_from_bodies(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """One ``record`` (a parsed JSON object) per JSON object body, and one
     per object element of a top-level array body; other bodies give none."""
-    v = F.try_parse_json(F.col(body_col))
+    # As a generated row the text is parsed once, not again for each use.
+    values = bodies.select(F.explode(F.array(F.try_parse_json(F.col(body_col)))).alias("value"))
+    v = F.col("value")
     items = F.when(V.is_object(v), F.array(v)).when(V.as_array(v).isNotNull(), V.as_array(v))
-    return bodies.select(F.explode(items).alias("record")).where(V.is_object(F.col("record")))
+    return values.select(F.explode(items).alias("record")).where(V.is_object(F.col("record")))
 
 
 def _typed_field(record, path: str, kind: str):

@@ -1,58 +1,18 @@
-"""The gold trade rollups as Spark SQL views over silver trades.
-
-``register_gold_views`` registers the silver trades as ``xlm_silver`` and the
-user dimension as ``xlm_users``, then the three views; SQL users query them
-like tables and get the same rows as the DataFrame rollups.
-"""
+"""The gold trade rollups as views for SQL users."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Hourly trade measures over ``xlm_silver``.
-GOLD_XLM_HOURLY_SQL = """
-SELECT date_trunc('HOUR', event_ts) AS hour_ts,
-       avg(price_usd) AS avg_price_usd,
-       sum(volume_xlm) AS total_volume_xlm,
-       sum(notional_usd) AS total_notional_usd,
-       count(*) AS tx_count
-FROM xlm_silver
-GROUP BY date_trunc('HOUR', event_ts)
-"""
-
-#: Daily trade measures over ``xlm_silver``.
-GOLD_XLM_DAILY_SQL = """
-SELECT date_trunc('DAY', event_ts) AS day_ts,
-       avg(price_usd) AS avg_price_usd,
-       sum(volume_xlm) AS total_volume_xlm,
-       sum(notional_usd) AS total_notional_usd,
-       count(*) AS tx_count
-FROM xlm_silver
-GROUP BY date_trunc('DAY', event_ts)
-"""
-
-#: Daily trade measures per country over ``xlm_silver`` and ``xlm_users``.
-GOLD_XLM_BY_COUNTRY_DAILY_SQL = """
-SELECT date_trunc('DAY', s.event_ts) AS day_ts,
-       u.country_code,
-       avg(s.price_usd) AS avg_price_usd,
-       sum(s.volume_xlm) AS total_volume_xlm,
-       sum(s.notional_usd) AS total_notional_usd,
-       count(*) AS tx_count
-FROM xlm_silver s
-JOIN xlm_users u ON s.user_id = u.user_id
-GROUP BY date_trunc('DAY', s.event_ts), u.country_code
-"""
-
-VIEWS = {
-    "gold_xlm_hourly": GOLD_XLM_HOURLY_SQL,
-    "gold_xlm_daily": GOLD_XLM_DAILY_SQL,
-    "gold_xlm_by_country_daily": GOLD_XLM_BY_COUNTRY_DAILY_SQL,
-}
+from ..operators import gold
 
 
 def register_gold_views(spark: SparkSession, silver_tx: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """Register the inputs and the three gold views as temporary views."""
-    silver_tx.createOrReplaceTempView("xlm_silver")
-    users.createOrReplaceTempView("xlm_users")
-    for name, sql in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
-    return {name: spark.table(name) for name in VIEWS}
+    """Register the hourly, daily and per-country rollups of silver trades as
+    temporary views; the names lead to the views."""
+    rollups = {
+        "gold_xlm_hourly": gold.trades_hourly(silver_tx),
+        "gold_xlm_daily": gold.trades_daily(silver_tx),
+        "gold_xlm_by_country_daily": gold.trades_by_country_daily(silver_tx, users),
+    }
+    for name, rollup in rollups.items():
+        rollup.createOrReplaceTempView(name)
+    return {name: spark.table(name) for name in rollups}

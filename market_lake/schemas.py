@@ -48,6 +48,14 @@ SILVER_TICK_DDL = (
     "last_price double, quote_symbol string, parse_error string, schema_version string"
 )
 
+#: Mergeable sums of trades and of ticks, from which all gold tables follow.
+TRADE_SUMS_DDL = (
+    "hour_ts timestamp, user_id bigint, price_sum double, priced bigint, volume double, notional double, trades bigint"
+)
+TICK_SUMS_DDL = (
+    "hour_ts timestamp, exchange string, quote_symbol string, price_sum double, min_price double, max_price double, ticks bigint"
+)
+
 #: A file listing of an export folder.
 LISTING_DDL = "path string, size_bytes bigint, modified_at timestamp"
 
@@ -55,6 +63,8 @@ LISTING_DDL = "path string, size_bytes bigint, modified_at timestamp"
 SILVER_TRANSACTIONS = "xlm_transactions"
 SILVER_TICKS = "xlm_price_ticks"
 SILVER_REJECTS = "xlm_rejects"
+TRADE_SUMS = "xlm_trade_sums"
+TICK_SUMS = "xlm_tick_sums"
 GOLD_HOURLY = "xlm_hourly"
 GOLD_DAILY = "xlm_daily"
 GOLD_BY_COUNTRY_DAILY = "xlm_by_country_daily"

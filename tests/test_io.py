@@ -53,6 +53,13 @@ def test_landing_folder_reader_takes_top_level_matches_only(spark, tmp_path):
     assert got[0].file_mtime.year >= 2024
 
 
+def test_landing_folder_without_files_or_with_empty_ones(spark, tmp_path):
+    assert read_landing_folder(spark, str(tmp_path)).count() == 0
+    assert ingest_job.landing_to_bronze(spark, read_landing_folder(spark, str(tmp_path)), str(tmp_path / "bronze")).scanned == 0
+    (tmp_path / "xlm_v1_a.json").write_text("")
+    assert [(r.source_file, r.body) for r in read_landing_folder(spark, str(tmp_path)).collect()] == [("xlm_v1_a.json", "")]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
