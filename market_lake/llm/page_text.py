@@ -1,6 +1,6 @@
 """Main text of web pages."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -29,6 +29,12 @@ FRAME_WORDS = {
 #: The same, unless they stand inside an article.
 HEAD_WORDS = {"header", "masthead", "topbar"}
 ARTICLE_WORDS = {"article", "main"}
+#: Unread elements that a paragraph or heading can't stand in, so that one ends them.
+NO_PARAGRAPHS = {"button", "select"}
+PARAGRAPHS = {"p", "h1", "h2", "article", "main"}
+#: A frame that holds this share of a page's words and the start of its text is
+#: a wrapper around everything; without any such start it takes the second share.
+WRAPPER, SURE_WRAPPER = 0.5, 0.8
 #: Elements that may lack an end tag: those that end where one starts, unless
 #: they stand outside of one of the others.
 LISTS = {
@@ -44,7 +50,7 @@ ENDED_BY = {
 class Block(NamedTuple):
     text: str
     linked: int
-    frame: bool
+    frames: tuple[int, ...]
     article: bool
 
 
@@ -54,17 +60,19 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, in a frame, in an article
+        self.open: list[tuple[str, tuple[int, ...], bool]] = []  # tag, numbers of the frames around, in an article
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in open
         self.parts: list[str] = []
-        self.linked = self.unread = 0
+        self.unread: list[tuple[int, str]] = []  # how many elements were open, and the unread one's tag
+        self.linked = self.frames = 0
         self.in_link = False
+        self.starts: dict[str, tuple[int, ...]] = {}  # frames around the first article and the first headline
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, frame, article = self.open[-1] if self.open else ("", False, False)
-            self.blocks.append(Block(text, self.linked, frame, article))
+            _, frames, article = self.open[-1] if self.open else ("", (), False)
+            self.blocks.append(Block(text, self.linked, frames, article))
         self.parts, self.linked = [], 0
 
     def close_from(self, place: int) -> None:
@@ -86,9 +94,11 @@ class BlockReader(HTMLParser):
         if tag == "a":
             self.in_link = True
         if tag in UNREAD:
-            self.unread += 1
+            self.unread.append((len(self.open), tag))
         if tag in VOID or tag in UNREAD:
             return
+        if tag in PARAGRAPHS and self.unread:
+            self.unread = [u for u in self.unread if u[1] not in NO_PARAGRAPHS]
         if tag not in INLINE:
             self.end_block()
         if tag in ENDED_BY:
@@ -97,13 +107,17 @@ class BlockReader(HTMLParser):
         if tag in INLINE and not names or tag == "p" and not names:
             return
         words = set("".join(c if c.isalpha() else " " for c in names.lower()).split())
-        _, frame, article = self.open[-1] if self.open else ("", False, False)
+        _, frames, article = self.open[-1] if self.open else ("", (), False)
         outside = tag not in ("html", "body") and not article and (tag == "header" or bool(words & HEAD_WORDS))
-        frame = frame or tag in FRAME_TAGS or outside or tag not in ("html", "body", "article", "main") and bool(words & FRAME_WORDS)
-        if tag in INLINE and frame != (self.open[-1][1] if self.open else False):
-            self.end_block()
+        if tag in FRAME_TAGS or outside or tag not in ("html", "body", "article", "main") and words & FRAME_WORDS:
+            if tag in INLINE:
+                self.end_block()
+            self.frames += 1
+            frames += (self.frames,)
+        if tag in ARTICLE_WORDS or tag == "h1":
+            self.starts.setdefault("h1" if tag == "h1" else "article", frames)
         self.places[tag].append(len(self.open))
-        self.open.append((tag, frame, article or tag in ARTICLE_WORDS or "article" in words))
+        self.open.append((tag, frames, article or tag in ARTICLE_WORDS or "article" in words))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -114,13 +128,15 @@ class BlockReader(HTMLParser):
         if tag == "a":
             self.in_link = False
         if tag in UNREAD:
-            self.unread = max(0, self.unread - 1)
+            del self.unread[-1:]
             return
         if tag not in INLINE:
             self.end_block()
         if self.places[tag]:
             i = self.places[tag][-1]
-            if self.open[i][1] != (self.open[i - 1][1] if i else False):
+            # What was opened inside ends here, with or without its end tag.
+            self.unread = [u for u in self.unread if u[0] <= i]
+            if self.open[i][1] != (self.open[i - 1][1] if i else ()):
                 self.end_block()
             self.close_from(i)
 
@@ -131,6 +147,20 @@ class BlockReader(HTMLParser):
                 self.linked += _words(data)
 
 
+    def wrappers(self) -> set[int]:
+        """Frames around the whole page or article, whatever their names say:
+        they hold most of the words, and the start of the article."""
+        within, total = Counter(), 0
+        for block in self.blocks:
+            words = _words(block.text)
+            total += words
+            within.update({frame: words for frame in block.frames})
+        around = self.starts.get("article", self.starts.get("h1"))
+        if around is None:
+            return {frame for frame, words in within.items() if words > SURE_WRAPPER * total}
+        return {frame for frame in around if within[frame] > WRAPPER * total}
+
+
 def _words(text: str) -> int:
     """Words of a text; long runs without spaces count by their length."""
     return max(len(text.split()), len(text) // 12)
@@ -164,6 +194,20 @@ LABELLED_PAGES = [
     [(1, 1, 0, 0, 0), (2, 2, 0, 0, 0), (1, 1, 0, 0, 0), (7, 0, 0, 0, 1), (55, 1, 0, 0, 1), (80, 3, 0, 0, 1), (30, 0, 0, 0, 1), (3, 3, 0, 0, 0), (6, 2, 0, 0, 0)],
     [(4, 4, 0, 0, 0), (5, 0, 0, 0, 1), (22, 0, 0, 0, 1), (6, 0, 0, 0, 1), (45, 2, 0, 0, 1), (2, 2, 0, 0, 0), (3, 3, 0, 0, 0), (40, 30, 0, 0, 0)],
     [(9, 9, 0, 0, 0), (12, 0, 0, 0, 1), (15, 0, 0, 0, 1), (11, 0, 0, 0, 1), (50, 0, 1, 0, 0), (20, 0, 1, 0, 0), (4, 3, 0, 0, 0)],
+    # A menu and a list of other pages inside the article, without a frame's name; and links between its paragraphs.
+    [(2, 2, 0, 1, 0), (1, 1, 0, 1, 0), (2, 2, 0, 1, 0), (7, 0, 0, 1, 1), (50, 2, 0, 1, 1), (4, 4, 0, 1, 1), (40, 0, 0, 1, 1), (3, 3, 0, 1, 0), (4, 4, 0, 1, 0), (2, 2, 0, 1, 0)],
+    [(3, 3, 0, 1, 0), (2, 2, 0, 1, 0), (9, 0, 0, 1, 1), (30, 0, 0, 1, 1), (6, 6, 0, 1, 1), (25, 1, 0, 1, 1), (5, 5, 0, 1, 0), (3, 3, 0, 1, 0)],
+    # A menu right before long text, and links right after it.
+    [(2, 2, 1, 0, 0), (60, 0, 0, 0, 1), (45, 0, 0, 0, 1), (4, 4, 1, 0, 0)],
+    [(6, 6, 1, 1, 0), (90, 3, 0, 1, 1), (3, 3, 1, 1, 0), (50, 0, 0, 1, 1), (8, 8, 1, 1, 0)],
+    # Short sentences with a link, at the end of an article.
+    [(4, 0, 0, 1, 1), (9, 0, 0, 1, 1), (3, 1, 0, 1, 1), (15, 0, 1, 1, 0)],
+    [(5, 0, 0, 1, 1), (25, 0, 0, 1, 1), (4, 2, 0, 1, 1), (8, 0, 1, 0, 0), (6, 0, 1, 0, 0)],
+    [(6, 0, 0, 0, 1), (12, 0, 0, 0, 1), (5, 2, 0, 0, 1), (7, 0, 1, 0, 0)],
+    # Articles that end the page with a linked sentence.
+    [(6, 0, 0, 1, 1), (40, 0, 0, 1, 1), (12, 4, 0, 1, 1)],
+    [(8, 0, 0, 1, 1), (30, 1, 0, 1, 1), (5, 2, 0, 1, 1)],
+    [(5, 0, 0, 0, 1), (35, 0, 0, 0, 1), (14, 5, 0, 0, 1)],
     # Paragraphs with some links.
     [(2, 2, 0, 0, 0), (8, 0, 0, 0, 1), (45, 12, 0, 0, 1), (20, 6, 0, 0, 1), (60, 9, 0, 0, 1), (18, 5, 0, 0, 1), (3, 3, 0, 0, 0), (5, 2, 0, 0, 0)],
     # Only a sentence; only links.
@@ -203,8 +247,9 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    kept = []
-    for block, row in zip(reader.blocks, features([(_words(b.text), b.linked, b.frame, b.article) for b in reader.blocks])):
+    wrappers, kept = reader.wrappers(), []
+    sizes = [(_words(b.text), b.linked, not wrappers.issuperset(b.frames), b.article) for b in reader.blocks]
+    for block, row in zip(reader.blocks, features(sizes)):
         node = tree
         while isinstance(node, tuple):
             node = node[2] if row[node[0]] <= node[1] else node[3]

@@ -120,3 +120,36 @@ def test_an_item_ends_where_the_next_one_starts():
     reader.feed("<ul><li class=menu>a<ul><li>b<li>c</ul>d<li>e</ul><dl><dt class=ad>f<dd>g</dl><table><tr class=ad><td>h<tr><td class=ad>i<td>j</table>")
     reader.close()
     assert [(b.text, b.frame) for b in reader.blocks] == [(t, t in "abcdfhi") for t in "abcdefghij"]
+
+
+def test_articles_inside_wrappers_and_after_open_buttons():
+    # Made-up pages.
+    prose = "<p>" + "Words that make up the article of this page. " * 9 + "</p>"
+    menu, foot = "<nav><a href=a>Home</a> <a href=b>News</a></nav>", "<footer>Copyright, all rights reserved.</footer>"
+    article = f"<h1>Title</h1>{prose}{prose}"
+    text = "\n".join(["Title"] + [prose[3:-4].strip()] * 2)
+    for page in (
+        f'{menu}<div class="has-sidebar"><article>{article}</article><div class="sidebar">Other pages to read.</div></div>{foot}',
+        f'{menu}<div class="post ad-free">{article}</div>{foot}',
+        f"<form>{menu}{article}{foot}</form>",
+        f"{menu}<button>Menu<article>{article}</article>{foot}",
+        f"{menu}<div><button>Menu</div>{article}{foot}",
+    ):
+        assert page_text.main_text(f"<body>{page}</body>") == text, page[:60]
+    assert page_text.main_text(f"<form>{menu}<div>{prose}{prose}</div>{foot}</form>") == text.removeprefix("Title\n")
+
+
+def test_the_tree_weighs_neighbours():
+    # Two links in an article: between paragraphs they belong to it, beside other links they don't.
+    def kept(sizes, at):
+        node, row = page_text.block_classifier(), page_text.features(sizes)[at]
+        while isinstance(node, tuple):
+            node = node[2] if row[node[0]] <= node[1] else node[3]
+        return node >= 0.5
+
+    links, prose = (5, 5, False, True), (60, 0, False, True)
+    assert kept([prose, links, prose], 1) and not kept([links, links, links], 1)
+
+
+def test_no_pages(spark):
+    assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
