@@ -91,4 +91,4 @@ def test_gold_job_reads_trades_once(spark, bronze, users, tmp_path):
 def test_bodies_are_parsed_once(spark, bronze):
     raw, envelopes = bronze_records(spark, bronze)
     for df in (silver.clean_ticks(envelopes), raw):
-        assert df._jdf.queryExecution().optimizedPlan().toString().count("parse_json") <= 1
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
