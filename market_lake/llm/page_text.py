@@ -189,9 +189,9 @@ LABELLED_PAGES = [
     # A list of links that belongs to the article.
     [(7, 0, 0, 1, 1), (30, 0, 0, 1, 1), (4, 4, 0, 1, 1), (5, 5, 0, 1, 1), (25, 0, 0, 1, 1), (60, 0, 1, 0, 0)],
     # Text beside the article, without a frame's name.
-    [(2, 2, 0, 0, 0), (10, 0, 0, 1, 1), (70, 0, 0, 1, 1), (2, 0, 0, 1, 1), (6, 1, 0, 0, 0), (3, 3, 0, 0, 0)],
+    [(2, 2, 0, 0, 0), (10, 0, 0, 1, 1), (70, 0, 0, 1, 1), (2, 0, 0, 1, 1), (6, 5, 0, 0, 0), (3, 3, 0, 0, 0)],
     # Old pages without an article element.
-    [(1, 1, 0, 0, 0), (2, 2, 0, 0, 0), (1, 1, 0, 0, 0), (7, 0, 0, 0, 1), (55, 1, 0, 0, 1), (80, 3, 0, 0, 1), (30, 0, 0, 0, 1), (3, 3, 0, 0, 0), (6, 2, 0, 0, 0)],
+    [(1, 1, 0, 0, 0), (2, 2, 0, 0, 0), (1, 1, 0, 0, 0), (7, 0, 0, 0, 1), (55, 1, 0, 0, 1), (80, 3, 0, 0, 1), (30, 0, 0, 0, 1), (3, 3, 0, 0, 0), (6, 5, 0, 0, 0)],
     [(4, 4, 0, 0, 0), (5, 0, 0, 0, 1), (22, 0, 0, 0, 1), (6, 0, 0, 0, 1), (45, 2, 0, 0, 1), (2, 2, 0, 0, 0), (3, 3, 0, 0, 0), (40, 30, 0, 0, 0)],
     [(9, 9, 0, 0, 0), (12, 0, 0, 0, 1), (15, 0, 0, 0, 1), (11, 0, 0, 0, 1), (50, 0, 1, 0, 0), (20, 0, 1, 0, 0), (4, 3, 0, 0, 0)],
     # A menu and a list of other pages inside the article, without a frame's name; and links between its paragraphs.
@@ -209,7 +209,7 @@ LABELLED_PAGES = [
     [(8, 0, 0, 1, 1), (30, 1, 0, 1, 1), (5, 2, 0, 1, 1)],
     [(5, 0, 0, 0, 1), (35, 0, 0, 0, 1), (14, 5, 0, 0, 1)],
     # Paragraphs with some links.
-    [(2, 2, 0, 0, 0), (8, 0, 0, 0, 1), (45, 12, 0, 0, 1), (20, 6, 0, 0, 1), (60, 9, 0, 0, 1), (18, 5, 0, 0, 1), (3, 3, 0, 0, 0), (5, 2, 0, 0, 0)],
+    [(2, 2, 0, 0, 0), (8, 0, 0, 0, 1), (45, 12, 0, 0, 1), (20, 6, 0, 0, 1), (60, 9, 0, 0, 1), (18, 5, 0, 0, 1), (3, 3, 0, 0, 0), (5, 4, 0, 0, 0)],
     # Only a sentence; only links.
     [(12, 0, 0, 0, 1)],
     [(5, 0, 0, 0, 1)],
