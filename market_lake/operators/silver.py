@@ -117,9 +117,9 @@ def filter_valid_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
-def clean_ticks(envelopes: DataFrame) -> DataFrame:
+def clean_ticks(envelopes: DataFrame, keep=()) -> DataFrame:
     """Tick envelopes to silver price ticks: ``api_v1`` only, flattened, valid."""
-    return filter_valid_ticks(flatten_ticks(route_by_version(envelopes, "api_v1")))
+    return filter_valid_ticks(flatten_ticks(route_by_version(envelopes, "api_v1"), keep))
 
 
 def reparse_ticks(envelopes: DataFrame) -> DataFrame:
@@ -169,14 +169,15 @@ def rejected_records(transactions: DataFrame, envelopes: DataFrame) -> DataFrame
     return trades.unionByName(ticks)
 
 
-def records_from_bodies(bodies: DataFrame, body_col: str = "body") -> DataFrame:
+def records_from_bodies(bodies: DataFrame, body_col: str = "body", keep=()) -> DataFrame:
     """One ``record`` (a parsed JSON object) per JSON object body, and one
-    per object element of a top-level array body; other bodies give none."""
+    per object element of a top-level array body; other bodies give none.
+    ``keep`` names further columns to carry along."""
     # As a generated row the text is parsed once, not again for each use.
-    values = bodies.select(F.explode(F.array(F.try_parse_json(F.col(body_col)))).alias("value"))
+    values = bodies.select(*keep, F.explode(F.array(F.try_parse_json(F.col(body_col)))).alias("value"))
     v = F.col("value")
     items = F.when(V.is_object(v), F.array(v)).when(V.as_array(v).isNotNull(), V.as_array(v))
-    return values.select(F.explode(items).alias("record")).where(V.is_object(F.col("record")))
+    return values.select(*keep, F.explode(items).alias("record")).where(V.is_object(F.col("record")))
 
 
 def _typed_field(record, path: str, kind: str):
@@ -203,14 +204,14 @@ TRANSACTION_FIELDS = (
 )
 
 
-def raw_transactions_from_records(records: DataFrame) -> DataFrame:
+def raw_transactions_from_records(records: DataFrame, keep=()) -> DataFrame:
     """Trade fields read by exact name from JSON records; a missing field or a
     value of another JSON kind (such as a quoted number) is null."""
     r = F.col("record")
-    return records.select(*[_typed_field(r, f"$.{n}", k).alias(n) for n, k in TRANSACTION_FIELDS])
+    return records.select(*[_typed_field(r, f"$.{n}", k).alias(n) for n, k in TRANSACTION_FIELDS], *keep)
 
 
-def envelopes_from_records(records: DataFrame) -> DataFrame:
+def envelopes_from_records(records: DataFrame, keep=()) -> DataFrame:
     """Tick envelope fields read by exact name from JSON records (the nested
     response is not read)."""
     r = F.col("record")
@@ -223,4 +224,5 @@ def envelopes_from_records(records: DataFrame) -> DataFrame:
         *[_typed_field(r, f"$.{n}", "string").alias(n) for n in ("asset_symbol", "exchange", "url", "event_ts")],
         parsed.alias("parsed"),
         _typed_field(r, "$.schema_version", "string").alias("schema_version"),
+        *keep,
     )
