@@ -19,7 +19,7 @@ from ..sources import snapshots
 from ..sources.landing import read_bronze
 from ..sources.tables import read_table, source_table, write_table
 from ..streaming.common import arrival_slices
-from . import dashboard, gold_job, ingest_job, refresh, silver_job
+from . import daily_silver, dashboard, gold_job, ingest_job, refresh, silver_job
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -300,6 +300,16 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_ops.choose_snapshots(snapshots.list_export_root(spark, export))
 
 
+def silver_by_day(spark: SparkSession, root: str, passes: int = 3) -> DataFrame:
+    """Silver trades of a lake whose landing folder fills up between runs; each
+    run files the new files and cleans only the days they belong to."""
+    work = new_run_dir(ensure_utc(spark), "silver-by-day")
+    for files in arrival_slices(_table(spark, root, "landing_files"), "file_mtime", passes):
+        ingest_job.landing_to_bronze(spark, files, f"{work}/bronze")
+        daily_silver.refresh_days(spark, f"{work}/bronze", f"{work}/lake")
+    return daily_silver.read_trades(spark, f"{work}/lake")
+
+
 def infer_bronze_schema(spark: SparkSession, root: str) -> DataFrame:
     """Exploratory read of the valid landing bodies with one JSON schema
     inferred across trade and tick records."""
