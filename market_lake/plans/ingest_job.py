@@ -29,6 +29,17 @@ def plan_pass(
     return bronze.file_outcomes(scanned)
 
 
+def already_filed(spark: SparkSession, files: DataFrame, bronze_path: str, pattern: str = bronze.DEFAULT_PATTERN) -> DataFrame | None:
+    """The part of bronze that can hold any of ``files``: rejected files, and
+    the days that these files belong to. Spark skips the folders of other days."""
+    existing = read_bronze(spark, bronze_path)
+    if existing is None:
+        return None
+    day = F.concat_ws("-", "year", "month", "day")
+    days = bronze.assign_partition(files.where(bronze.is_scanned(pattern))).select(day).distinct().collect()
+    return existing.where((F.col("status") == "skipped") | day.isin([d for d, in days]))
+
+
 def landing_to_bronze(
     spark: SparkSession,
     landing,
@@ -40,7 +51,7 @@ def landing_to_bronze(
     """Run one ingest pass.
 
     ``landing`` is a landing folder path or an already listed landing
-    DataFrame.  Files already in bronze (same name and modification time) are
+    DataFrame.  Files already in bronze (same name, time and body) are
     skipped, so a second pass adds nothing; landing files are left in place.
     A dry run writes nothing.  The counters are taken while writing, from the
     same pass over the files.
@@ -48,7 +59,7 @@ def landing_to_bronze(
     from pyspark.sql import Observation
 
     files = read_landing_folder(spark, landing, pattern) if isinstance(landing, str) else landing
-    existing = read_bronze(spark, bronze_path)
+    existing = already_filed(spark, files, bronze_path, pattern)
     outcomes = plan_pass(files, existing, pattern, max_files)
     if dry_run:
         row = bronze.ingest_summary(outcomes).first()

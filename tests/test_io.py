@@ -42,6 +42,19 @@ def test_second_ingest_pass_adds_nothing(spark, data_dir, tmp_path):
     assert dry == first and read_bronze(spark, str(tmp_path / "dry")) is None
 
 
+def test_a_pass_opens_only_the_days_it_files(spark, tmp_path):
+    def files(*days):
+        rows = [(f"xlm_v1_{d}.json", f'{{"event_ts":"2024-03-{d}T10:00:00.000Z"}}') for d in days]
+        return spark.createDataFrame(rows, "source_file string, body string").selectExpr("*", "timestamp'2024-04-01' AS file_mtime")
+
+    path = str(tmp_path / "bronze")
+    ingest_job.landing_to_bronze(spark, files("01", "02", "03"), path)
+    filed = ingest_job.already_filed(spark, files("02", "04"), path)
+    assert [r.source_file for r in filed.collect()] == ["xlm_v1_02.json"]
+    assert "2024-03-04" in _plan(filed).split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    assert ingest_job.landing_to_bronze(spark, files("02", "04"), path).scanned == 1
+
+
 def test_landing_folder_reader_takes_top_level_matches_only(spark, tmp_path):
     land = tmp_path / "landing"
     (land / "sub").mkdir(parents=True)
