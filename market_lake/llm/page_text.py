@@ -53,6 +53,11 @@ class Block(NamedTuple):
     frames: tuple[int, ...]
     article: bool
 
+    @property
+    def frame(self) -> bool:
+        """Whether it stands in anything that is named like a frame."""
+        return bool(self.frames)
+
 
 class BlockReader(HTMLParser):
     """Cuts a page into flat blocks of text between block-level tags."""
