@@ -6,7 +6,7 @@ the input size or key skew.  Buckets are UTC hours or days (the caller's
 session must be in UTC); empty buckets are not filled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import bucket
@@ -145,16 +145,19 @@ def tick_sums(ticks: DataFrame) -> DataFrame:
     )
 
 
-def merge_tick_sums(sums: DataFrame, grain: str = "hour") -> DataFrame:
-    """Sums of several parts of the ticks as one, per UTC hour or day."""
+def merge_tick_sums(sums: DataFrame, grain: str = "hour", also=()) -> DataFrame:
+    """Sums of several parts of the ticks as one, per UTC hour or day.
+    ``also`` names further columns to add up."""
     return sums.groupBy(bucket(F.col("hour_ts"), grain).alias("hour_ts"), "exchange", "quote_symbol").agg(
-        F.sum("price_sum").alias("price_sum"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"), F.sum("ticks").alias("ticks")
+        F.sum("price_sum").alias("price_sum"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"), F.sum("ticks").alias("ticks"),
+        *[F.sum(c).alias(c) for c in also],
     )
 
 
-def prices_from_sums(sums: DataFrame, grain: str) -> DataFrame:
-    """Tick measures per UTC hour or day, exchange and quote currency."""
-    return merge_tick_sums(sums, grain).select(
+def prices_from_sums(sums: DataFrame, grain: str, also=()) -> DataFrame:
+    """Tick measures per UTC hour or day, exchange and quote currency.
+    ``also`` names further columns to add up."""
+    return merge_tick_sums(sums, grain, also).select(
         F.col("hour_ts").alias(_bucket_name(grain)),
         "exchange",
         "quote_symbol",
@@ -162,6 +165,7 @@ def prices_from_sums(sums: DataFrame, grain: str) -> DataFrame:
         "min_price",
         "max_price",
         F.col("ticks").alias("tick_count"),
+        *also,
     )
 
 
@@ -238,3 +242,45 @@ def duplicate_trades_daily(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_ids"),
         F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_rows"),
     )
+
+
+def daily_revisions(records: DataFrame) -> DataFrame:
+    """What the daily trade measures said on each day that records arrived.
+
+    ``records`` are raw trades with their time parsed and their ``arrived_at``.
+    A day's run sees all records that arrived until its end, and fills missing
+    prices with their mean. ``added`` counts the trades a day has gained since
+    the run before.
+
+    Records are reduced once, to sums per day of arrival and day of trade; all
+    runs follow from running totals over these few rows.
+    """
+    kept = F.col("transaction_id").isNotNull() & F.col("event_ts").isNotNull()
+    parts = records.where(F.col("arrived_at").isNotNull()).groupBy(
+        F.to_date("arrived_at").alias("run_day"), F.when(kept, bucket(F.col("event_ts"), "day")).alias("day_ts")
+    ).agg(
+        F.sum("price_usd").alias("prices"),
+        F.count("price_usd").alias("priced"),
+        F.sum("volume_xlm").alias("total_volume_xlm"),
+        F.sum("notional_usd").alias("total_notional_usd"),
+        F.count(F.lit(1)).alias("tx_count"),
+    )
+    runs = parts.groupBy("run_day").agg(F.sum("prices").alias("prices"), F.sum("priced").alias("priced"))
+    until = Window.orderBy("run_day")  # one row a day
+    runs = runs.select("run_day", F.try_divide(F.sum("prices").over(until), F.sum("priced").over(until)).alias("mean"))
+    per_day = Window.partitionBy("day_ts").orderBy("run_day")
+    totals = [F.sum(c).over(per_day).alias(c) for c in ("prices", "priced", "total_volume_xlm", "total_notional_usd", "tx_count")]
+    states = parts.where(F.col("day_ts").isNotNull()).select("day_ts", "run_day", F.lead("run_day").over(per_day).alias("next"), *totals)
+    # A state holds in every run until the day's next records arrive.
+    last = F.coalesce(F.date_sub("next", 1), runs.select(F.max("run_day")).scalar())
+    seen = states.withColumn("run_day", F.explode(F.sequence("run_day", last))).join(runs.where(F.col("mean").isNotNull()), "run_day")
+    prices = F.coalesce("prices", F.lit(0.0)) + F.col("mean") * (F.col("tx_count") - F.col("priced"))
+    return seen.select(
+        "run_day",
+        "day_ts",
+        (prices / F.col("tx_count")).alias("avg_price_usd"),
+        "total_volume_xlm",
+        "total_notional_usd",
+        "tx_count",
+        (F.col("tx_count") - F.coalesce(F.lag("tx_count").over(per_day), F.lit(0))).alias("added"),
+    )

@@ -60,12 +60,13 @@ def require_fields(df: DataFrame, cols) -> DataFrame:
     return df.dropna(how="any", subset=list(cols))
 
 
-def clean_transactions(raw: DataFrame, mean: Column | None = None) -> DataFrame:
+def clean_transactions(raw: DataFrame, mean: Column | None = None, keep=()) -> DataFrame:
     """Raw trade records to silver trades.
 
     Strict time parse, mean-price imputation over all input rows, then the
     id and time filters and the still-null price filter.  The notional is not
-    recomputed and repeated records all stay.
+    recomputed and repeated records all stay.  ``keep`` names further columns
+    to carry along.
     """
     typed = raw.select(
         F.col("transaction_id").cast("string"),
@@ -76,12 +77,30 @@ def clean_transactions(raw: DataFrame, mean: Column | None = None) -> DataFrame:
         F.col("notional_usd").cast("double"),
         F.col("event_ts").cast("string"),
         F.col("schema_version").cast("string"),
+        *keep,
     )
     if mean is None:
         mean = typed.select(F.avg("price_usd")).scalar()
     out = impute_mean(parse_event_time(typed), "price_usd", mean)
     out = require_fields(out, ["transaction_id", "event_ts"])
-    return require_fields(out, ["price_usd"]).select(*TRANSACTION_COLUMNS)
+    return require_fields(out, ["price_usd"]).select(*TRANSACTION_COLUMNS, *keep)
+
+
+def unique_trades(tx: DataFrame) -> DataFrame:
+    """Each trade once, with the number of silver rows it stands for.
+
+    ``tx`` holds silver trades and the ``arrived_at`` of their records. Of the
+    rows with one id the last to arrive stays; ties go to the greatest values,
+    so the result doesn't depend on the order of rows. A blank id names no
+    trade: such rows are only the same when all their columns are. Repeats are
+    merged before the shuffle, so a trade delivered very often costs one row a
+    task.
+    """
+    others = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
+    order = ["arrived_at", "event_ts", "user_id", "price_usd", "volume_xlm", "notional_usd", "asset_symbol", "schema_version"]
+    unnamed = F.when(F.trim("transaction_id") == "", F.struct(*others))
+    found = tx.groupBy("transaction_id", unnamed.alias("unnamed")).agg(F.max(F.struct(*order)).alias("last"), F.count(F.lit(1)).alias("deliveries"))
+    return found.select("transaction_id", "last.*", "deliveries").select(*TRANSACTION_COLUMNS, "deliveries")
 
 
 def route_by_version(df: DataFrame, version: str) -> DataFrame:
@@ -106,10 +125,10 @@ def flatten_ticks(envelopes: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def filter_valid_ticks(ticks: DataFrame) -> DataFrame:
-    """Keep ticks with a time, an exchange and a price, and no parse error.
-    A NaN price is not null and stays."""
-    return ticks.where(
+def is_valid_tick() -> Column:
+    """Whether a flattened tick has a time, an exchange and a price, and no
+    parse error.  A NaN price is not null and counts."""
+    return (
         F.col("event_ts").isNotNull()
         & F.col("exchange").isNotNull()
         & F.col("last_price").isNotNull()
@@ -117,6 +136,11 @@ def filter_valid_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
+def filter_valid_ticks(ticks: DataFrame) -> DataFrame:
+    """Keep valid ticks only."""
+    return ticks.where(is_valid_tick())
+
+
 def clean_ticks(envelopes: DataFrame, keep=()) -> DataFrame:
     """Tick envelopes to silver price ticks: ``api_v1`` only, flattened, valid."""
     return filter_valid_ticks(flatten_ticks(route_by_version(envelopes, "api_v1"), keep))

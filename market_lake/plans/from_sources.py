@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import bronze, dimension, feeds, gold, market, serving, silver
+from ..functions.times import day_start
+from ..operators import bronze, dimension, feeds, gold, market, serving, silver, tracing
 from ..operators import snapshots as snapshot_ops
 from ..session import ensure_utc, new_run_dir
 from ..sources import snapshots
 from ..sources.landing import read_bronze
 from ..sources.tables import read_table, source_table, write_table
 from ..streaming.common import arrival_slices
-from . import daily_silver, dashboard, gold_job, ingest_job, refresh, silver_job
+from . import daily_silver, dashboard, gold_job, ingest_job, price_days, refresh, silver_job
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -432,3 +433,37 @@ def feed_outages(spark: SparkSession, root: str) -> DataFrame:
 def expire_snapshots(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
     """Snapshot folders that newer runs have made superfluous."""
     return snapshot_ops.expired_snapshots(_table(spark, root, "export_files"), keep)
+
+
+def unique_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Each silver trade once however often it was delivered, written as a
+    table beside silver and read back."""
+    tx = silver.clean_transactions(_table(spark, root, "trade_records"), keep=["arrived_at"])
+    lake = new_run_dir(spark, "lake")
+    write_table(silver.unique_trades(tx), lake, schemas.UNIQUE_TRADES)
+    return read_table(spark, lake, schemas.UNIQUE_TRADES)
+
+
+def daily_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What the daily trade report said on each past day."""
+    return gold.daily_revisions(silver.parse_event_time(_table(spark, root, "trade_records")))
+
+
+def market_price_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """The median price over all exchanges, minute by minute."""
+    return market.price_by_minute(silver_ticks(spark, root))
+
+
+def trace_landing(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every record in the landing files."""
+    return tracing.trace_files(_scanned(spark, root), _table(spark, root, "users"))
+
+
+def update_price_days(spark: SparkSession, root: str, published_at: str = "2024-03-25") -> DataFrame:
+    """Publish exchange prices from the ticks that arrived before a day, add
+    all others as a new batch, and return the days that this changed."""
+    envelopes, lake = _table(spark, root, "tick_envelopes"), new_run_dir(spark, "lake")
+    early = F.coalesce(F.col("arrived_at") < day_start(published_at), F.lit(False))
+    for batch, part in enumerate((envelopes.where(early), envelopes.where(~early)), 1):
+        price_days.add_ticks(spark, silver.clean_ticks(part), lake, batch)
+    return price_days.read_prices(spark, lake, "day", batch=2)

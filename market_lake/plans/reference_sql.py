@@ -554,3 +554,61 @@ SELECT {tz("date_trunc('day', ts_utc)")} AS day_ts, CAST(count(*) AS BIGINT) AS
        CAST(count(DISTINCT transaction_id) AS BIGINT) AS distinct_ids,
        CAST(count(*) - count(DISTINCT transaction_id) AS BIGINT) AS repeated_rows
 FROM silver_tx GROUP BY date_trunc('day', ts_utc)"""
+
+_RECORDS = f"""SELECT transaction_id, CAST(user_id AS BIGINT) AS user_id, asset_symbol, price_usd, volume_xlm, notional_usd,
+         {wire_ts_utc('event_ts')} AS ts_utc, schema_version, arrived_at FROM trade_records"""
+
+UNIQUE_TRADES_SQL = f"""WITH records AS ({_RECORDS}),
+silver AS (
+  SELECT * REPLACE (coalesce(price_usd, (SELECT avg(price_usd) FROM trade_records)) AS price_usd) FROM records
+  WHERE transaction_id IS NOT NULL AND ts_utc IS NOT NULL
+),
+named AS (
+  SELECT *, CASE WHEN trim(transaction_id) = '' THEN
+    row(user_id, asset_symbol, price_usd, volume_xlm, notional_usd, ts_utc, schema_version) END AS unnamed
+  FROM silver WHERE price_usd IS NOT NULL
+)
+SELECT transaction_id, user_id, asset_symbol, price_usd, volume_xlm, notional_usd, {tz('ts_utc')} AS event_ts, schema_version,
+       CAST(count(*) OVER (PARTITION BY transaction_id, unnamed) AS BIGINT) AS deliveries
+FROM named
+QUALIFY row_number() OVER (
+  PARTITION BY transaction_id, unnamed
+  ORDER BY arrived_at DESC NULLS LAST, ts_utc DESC, user_id DESC NULLS LAST, price_usd DESC, volume_xlm DESC NULLS LAST,
+           notional_usd DESC NULLS LAST, asset_symbol DESC NULLS LAST, schema_version DESC NULLS LAST
+) = 1"""
+
+DAILY_REVISIONS_SQL = f"""WITH records AS ({_RECORDS}),
+runs AS (SELECT DISTINCT CAST(arrived_at AS DATE) AS run_day FROM records WHERE arrived_at IS NOT NULL),
+seen AS (
+  SELECT run_day, r.*, avg(price_usd) OVER (PARTITION BY run_day) AS mean
+  FROM runs JOIN records r ON CAST(r.arrived_at AS DATE) <= run_day
+),
+daily AS (
+  SELECT run_day, date_trunc('day', ts_utc) AS day_utc, avg(coalesce(price_usd, mean)) AS avg_price_usd,
+         sum(volume_xlm) AS total_volume_xlm, sum(notional_usd) AS total_notional_usd, CAST(count(*) AS BIGINT) AS tx_count
+  FROM seen WHERE transaction_id IS NOT NULL AND ts_utc IS NOT NULL AND mean IS NOT NULL GROUP BY ALL
+)
+SELECT run_day, {tz('day_utc')} AS day_ts, avg_price_usd, total_volume_xlm, total_notional_usd, tx_count,
+       tx_count - coalesce(lag(tx_count) OVER (PARTITION BY day_utc ORDER BY run_day), 0) AS added
+FROM daily"""
+
+MARKET_PRICE_BY_MINUTE_SQL = f"""WITH {SILVER_TICKS_CTE},
+sound AS (SELECT exchange, ts_utc, last_price FROM silver_ticks WHERE last_price > 0 AND isfinite(last_price)),
+minutes AS (SELECT date_trunc('minute', ts_utc) AS minute_utc, max(ts_utc) AS newest FROM sound GROUP BY ALL),
+current AS (
+  SELECT minute_utc, last_price
+  FROM minutes JOIN sound ON ts_utc BETWEEN newest - INTERVAL 2 HOUR AND newest
+  QUALIFY row_number() OVER (PARTITION BY minute_utc, exchange ORDER BY ts_utc DESC, last_price DESC) = 1
+)
+SELECT {tz('minute_utc')} AS minute_ts, median(last_price) AS price, min(last_price) AS min_price, max(last_price) AS max_price,
+       CAST(count(*) AS BIGINT) AS exchanges
+FROM current GROUP BY minute_utc"""
+
+UPDATE_PRICE_DAYS_SQL = f"""WITH ticks AS (
+  SELECT date_trunc('day', {wire_ts_utc('event_ts')}) AS day_utc, exchange, parsed.quote_symbol AS quote_symbol,
+         parsed.last_price AS last_price, NOT coalesce(arrived_at < TIMESTAMP '2024-03-25', false) AS is_new
+  FROM tick_envelopes WHERE schema_version = 'api_v1' AND parsed.parse_error IS NULL
+),
+valid AS (SELECT * FROM ticks WHERE day_utc IS NOT NULL AND exchange IS NOT NULL AND last_price IS NOT NULL)
+SELECT {tz('day_utc')} AS day_ts, exchange, quote_symbol, {_TICK_MEASURES}, CAST(count(*) FILTER (WHERE is_new) AS BIGINT) AS new_ticks
+FROM valid WHERE day_utc IN (SELECT day_utc FROM valid WHERE is_new) GROUP BY day_utc, exchange, quote_symbol"""

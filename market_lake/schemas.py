@@ -63,6 +63,7 @@ LISTING_DDL = "path string, size_bytes bigint, modified_at timestamp"
 SILVER_TRANSACTIONS = "xlm_transactions"
 SILVER_TICKS = "xlm_price_ticks"
 SILVER_REJECTS = "xlm_rejects"
+UNIQUE_TRADES = "xlm_unique_transactions"
 TRADE_SUMS = "xlm_trade_sums"
 TICK_SUMS = "xlm_tick_sums"
 GOLD_HOURLY = "xlm_hourly"
