@@ -51,7 +51,11 @@ def test_a_pass_opens_only_the_days_it_files(spark, tmp_path):
     ingest_job.landing_to_bronze(spark, files("01", "02", "03"), path)
     filed = ingest_job.already_filed(spark, files("02", "04"), path)
     assert [r.source_file for r in filed.collect()] == ["xlm_v1_02.json"]
-    assert "2024-03-04" in _plan(filed).split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # else the plan's text ends before the last day
+    try:
+        assert "2024-03-04" in _plan(filed).split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert ingest_job.landing_to_bronze(spark, files("02", "04"), path).scanned == 1
 
 
